@@ -1,27 +1,36 @@
 """Price models on the design matrix: least squares, random forest, boosting.
 
-All three are MLlib learners reading a ``features`` vector and a ``label``:
-
-* Least squares: ``LinearRegression`` with the normal-equation solver and no
-  penalty. The Gram matrix is summed on the executors in one pass; only the
-  p × p system reaches the driver.
-* Random forest: 100 bootstrap trees, every feature considered at each split,
-  grown to the deepest level MLlib allows (30).
-* Gradient boosting: squared loss, 201 rounds, depth 5, 0.7922 row subsample.
-  The model starts from the training-label mean (labels are centred before
-  fitting and the mean is added back). MLlib's squared-loss pseudo-residual is
-  twice the residual, so its step size is half the learning rate; with it each
-  round moves predictions by ``learning_rate × residual fit`` as usual.
+All three read a ``features`` vector and a ``label``:
+
+* Least squares: a tall-skinny QR. ``Summarizer`` gives the column means;
+  each partition QR-factors its centred block of (features, label) with NumPy
+  inside ``mapInPandas`` and emits only its (p+1) × (p+1) R factor; R factors
+  are reduced by a second QR stage, and the driver solves the small triangular
+  system by SVD with the usual rank cutoff. This works on X itself (not on
+  XᵀX, which would square the condition number) and category indicators are
+  collinear, so the minimum-norm solution is used; its predictions are the
+  exact least-squares projection. MLlib's normal-equation solver falls back to
+  an approximate iterative fit on such singular systems.
+* Random forest: MLlib, 100 bootstrap trees, every feature considered at each
+  split, grown to the deepest level MLlib allows (30).
+* Gradient boosting: MLlib, squared loss, 201 rounds, depth 5, 0.7922 row
+  subsample. The model starts from the training-label mean (labels are
+  centred before fitting and the mean is added back). MLlib's squared-loss
+  pseudo-residual is twice the residual, so its step size is half the
+  learning rate; each round then moves predictions by
+  ``learning_rate × fitted residual`` as intended.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression,
-                                   LinearRegressionModel, RandomForestRegressionModel,
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomForestRegressionModel,
                                    RandomForestRegressor)
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +61,34 @@ def model_kind(model_type: str) -> str:
     return model_type if model_type in ("gb", "rf") else "lr"
 
 
+@dataclass
+class LeastSquaresModel:
+    """Linear model ``prediction = intercept + features · coefficients``."""
+    coefficient_list: list[float] = field(default_factory=list)
+    intercept: float = 0.0
+
+    def coefficient_array(self) -> np.ndarray:
+        return np.asarray(self.coefficient_list, dtype=float)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        coef = (F.array(*[F.lit(float(c)) for c in self.coefficient_list])
+                if self.coefficient_list else F.array().cast("array<double>"))
+        dot = F.aggregate(F.zip_with(vector_to_array("features"), coef, lambda a, b: a * b),
+                          F.lit(0.0), lambda acc, x: acc + x)
+        return df.withColumn("prediction", dot + F.lit(float(self.intercept)))
+
+    def to_json(self) -> str:
+        return json.dumps({"coefficients": self.coefficient_list, "intercept": self.intercept})
+
+    @staticmethod
+    def from_json(text: str) -> "LeastSquaresModel":
+        d = json.loads(text)
+        return LeastSquaresModel(d["coefficients"], d["intercept"])
+
+
 @dataclass
 class PriceModel:
-    """A fitted MLlib regressor plus the label offset it was trained around."""
+    """A fitted regressor plus the label offset it was trained around."""
     kind: str
     model: object
     offset: float = 0.0
@@ -69,33 +103,76 @@ class PriceModel:
             out = out.withColumn("prediction", F.col("prediction") + F.lit(self.offset))
         return out
 
-    def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/mllib")
-        spark = _spark_of(self.model)
-        meta = json.dumps({"kind": self.kind, "offset": self.offset})
-        spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{path}/meta")
+    def save(self, spark, path: str) -> None:
+        meta = {"kind": self.kind, "offset": self.offset}
+        if self.kind == "lr":
+            meta["linear"] = self.model.to_json()
+        else:
+            self.model.write().save(f"{path}/mllib")
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/meta")
 
     @staticmethod
     def load(spark, path: str) -> "PriceModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
-        loader = {"gb": GBTRegressionModel, "rf": RandomForestRegressionModel,
-                  "lr": LinearRegressionModel}[meta["kind"]]
+        if meta["kind"] == "lr":
+            return PriceModel("lr", LeastSquaresModel.from_json(meta["linear"]), meta["offset"])
+        loader = {"gb": GBTRegressionModel, "rf": RandomForestRegressionModel}[meta["kind"]]
         return PriceModel(meta["kind"], loader.load(f"{path}/mllib"), meta["offset"])
 
 
-def _spark_of(model):
-    from pyspark.sql import SparkSession
-    return SparkSession.getActiveSession()
+def _qr_r_factors(batches, width: int):
+    """R factor of the stacked rows of one partition (columns c0..c{width-1})."""
+    import pandas as pd
+    blocks = [b.to_numpy(dtype=float) for b in batches if len(b)]
+    if not blocks:
+        return
+    a = np.vstack(blocks)
+    r = np.linalg.qr(a, mode="r")
+    yield pd.DataFrame(r, columns=[f"c{i}" for i in range(width)])
+
+
+def _tsqr(rows: DataFrame, width: int, fan_in: int = 64) -> np.ndarray:
+    """R of the tall matrix held in ``rows`` (columns c0..), by a two-level TSQR."""
+    schema = ", ".join(f"c{i} double" for i in range(width))
+    stage = rows.mapInPandas(lambda it: _qr_r_factors(it, width), schema)
+    n_parts = stage.rdd.getNumPartitions()
+    while n_parts > fan_in:
+        n_parts = max(1, n_parts // fan_in)
+        stage = stage.coalesce(n_parts).mapInPandas(lambda it: _qr_r_factors(it, width), schema)
+    stacked = np.asarray(stage.collect(), dtype=float).reshape(-1, width)
+    return np.linalg.qr(stacked, mode="r") if len(stacked) else np.zeros((0, width))
 
 
 def fit_linear(train: DataFrame, reg_param: float = 0.0) -> PriceModel:
-    lr = LinearRegression(featuresCol="features", labelCol="label", solver="normal",
-                          regParam=reg_param, elasticNetParam=0.0, fitIntercept=True,
-                          standardization=False)
-    return PriceModel("lr", lr.fit(train))
+    """Least squares with intercept; ``reg_param`` > 0 adds a ridge penalty λ‖β‖².
+
+    The ridge penalty is applied by appending √λ·I rows to the triangular
+    system, so ``λ = 0`` is ordinary least squares.
+    """
+    v = train.select(array_to_vector(F.concat(
+        vector_to_array("features"), F.array(F.col("label").cast("double")))).alias("v"))
+    stats = v.select(Summarizer.metrics("mean", "count").summary(F.col("v")).alias("s")).first()["s"]
+    mean = stats["mean"].toArray()
+    n = int(stats["count"])
+    width = len(mean)
+    p = width - 1
+    arr = vector_to_array("v")
+    cols = [(F.get(arr, i) - F.lit(float(mean[i]))).alias(f"c{i}") for i in range(width)]
+    r = _tsqr(v.select(*cols), width)
+    rxx, rxy = r[:, :p], r[:, p]
+    if reg_param:
+        rxx = np.vstack([rxx, np.sqrt(reg_param * n) * np.eye(p)])
+        rxy = np.concatenate([rxy, np.zeros(p)])
+    if p:
+        beta = np.linalg.lstsq(rxx, rxy, rcond=np.finfo(float).eps * max(n, p))[0]
+    else:
+        beta = np.zeros(0)
+    intercept = float(mean[p] - mean[:p] @ beta) if p else float(mean[p])
+    return PriceModel("lr", LeastSquaresModel([float(b) for b in beta], intercept))
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PriceModel:
+    checkpoint_dir(train.sparkSession)
     rf = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=settings.n_trees,
         maxDepth=settings.max_depth, featureSubsetStrategy="all", bootstrap=True,
@@ -139,4 +216,4 @@ def importances(model: PriceModel, names: list[str]) -> list[tuple[str, float]]:
 
 
 def coefficients(model: PriceModel, names: list[str]) -> list[tuple[str, float]]:
-    return list(zip(names, [float(v) for v in model.model.coefficients.toArray()]))
+    return list(zip(names, [float(v) for v in model.model.coefficient_array()]))
