@@ -43,7 +43,7 @@ def _literal_map(pairs: list[tuple[str, float]]) -> Column:
     return F.map_from_arrays(keys, vals)
 
 
-def _collect_lexicon(lexicon: DataFrame):
+def inline_lexicon(lexicon: DataFrame):
     lex = lexicon.select("word", "polarity", "intensity", "kind").where(F.col("word").isNotNull())
     rows = lex.limit(MAX_INLINE_LEXICON + 1).collect()
     if len(rows) > MAX_INLINE_LEXICON:
@@ -128,7 +128,7 @@ def _sentiment_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str) ->
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "comments",
                   strategy: str = "auto") -> DataFrame:
     """Add a ``sentiment`` column to ``reviews`` (which must have a unique ``id``)."""
-    inline = None if strategy == "join" else _collect_lexicon(lexicon)
+    inline = None if strategy == "join" else inline_lexicon(lexicon)
     if inline is not None:
         return with_sentiment(reviews, text_col, *inline)
     if strategy == "map":

@@ -84,8 +84,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of its Parquet files, typed as in batch."""
-    reader = spark.readStream.schema(spark.read.parquet(table_path(data_dir, name)).schema)
+    """Read table ``name`` as a stream of Parquet files, typed as in batch.
+
+    A table stored as a folder is streamed file by file as files land in it;
+    a table stored as a single file is streamed from its parent folder with a
+    file-name filter.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return typed(reader.parquet(table_path(data_dir, name)), name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return typed(reader.parquet(path), name)
+    return typed(reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir), name)
