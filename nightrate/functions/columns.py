@@ -111,7 +111,7 @@ def clean_text(c: Column | str) -> Column:
     return F.regexp_replace(no_punct, r"\p{Nd}", "")
 
 
-def test_split(id_col: Column | str, seed: int = 42, test_share: float = 0.2) -> Column:
+def assign_split(id_col: Column | str, seed: int = 42, test_share: float = 0.2) -> Column:
     """'test' or 'train' for a row, from the MD5 of '<seed>:<id>'.
 
     The first 8 hex digits of the digest, read as an unsigned number, put the

@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.columns import test_split
+from nightrate.functions.columns import assign_split
 from nightrate.operators.calendar import CALENDAR_FEATURE_COLUMNS
 from nightrate.operators.listings import LISTING_FEATURE_COLUMNS
 from nightrate.operators.reviews import REVIEW_DEFAULTS, REVIEW_FEATURE_COLUMNS
@@ -61,7 +61,7 @@ def all_features(listing_feats: DataFrame, review_feats: DataFrame,
 
 
 def with_split(df: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
-    return df.withColumn("split", test_split("id", seed, test_share))
+    return df.withColumn("split", assign_split("id", seed, test_share))
 
 
 @dataclass

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.functions.columns import (CITY_CENTER, DEFAULT_AS_OF, clean_text, haversine_km,
-                                         test_split)
+                                         assign_split)
 from nightrate.operators import calendar, evaluation, listings, matrix, reviews, spatial
 from nightrate.plans.pipeline import BuildSettings, FeatureBuild
 from nightrate.sources.tables import read_table
@@ -173,7 +173,7 @@ def all_features_job(spark: SparkSession, data_dir: str, output_dir: str | None
 def train_test_split_job(spark: SparkSession, data_dir: str, seed: int = 42,
                          test_share: float = 0.2) -> DataFrame:
     """Stable 80/20 split of the kept listings."""
-    return _kept(spark, data_dir).select("id", test_split("id", seed, test_share).alias("split"))
+    return _kept(spark, data_dir).select("id", assign_split("id", seed, test_share).alias("split"))
 
 
 def neighbourhood_price_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +305,7 @@ def baseline_pairs(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     stats = calendar.calendar_price_stats(read_table(spark, data_dir, "calendar_days")) \
         .where(F.col("median_price").isNotNull()).select(F.col("listing_id").alias("__cid"), "median_price")
     joined = kept.join(stats, kept["id"] == stats["__cid"])
-    return joined.select("id", test_split("id", seed).alias("split"),
+    return joined.select("id", assign_split("id", seed).alias("split"),
                          F.col("price_value").alias("label"), F.col("median_price").alias("prediction"))
 
 
