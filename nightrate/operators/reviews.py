@@ -1,12 +1,12 @@
 """Per-listing review features: count, comment length, recency, sentiment.
 
 Reviews arrive with exact repeated rows (same id, same values); every feature
-counts each review id once. Deduplication and all four features share one
-shuffle on ``listing_id``: the repeats of a review are folded by a first
-aggregation keyed on (listing_id, id), which Spark plans on the same
-``listing_id`` hash partitioning, so the per-listing aggregation that follows
-needs no second exchange. The per-review work (dates, lengths, sentiment) is
-row-wise and runs before the shuffle.
+counts each review id once. The per-review work (date parsing, length,
+sentiment) is row-wise and runs before any shuffle. Repeats are then folded
+by an aggregation keyed on (listing_id, id): hashing on both keys spreads a
+listing with a huge share of the reviews over every task. The per-listing
+aggregation that follows is combined map-side, so its shuffle carries one
+partial row per listing and task, however skewed the listings are.
 """
 
 from __future__ import annotations

@@ -101,17 +101,22 @@ def load_bundle(spark: SparkSession, path: str):
     return model, ListingStats.from_json(meta["listing_stats"]), MatrixPrep.from_json(meta["prep"]), meta
 
 
-def listing_price_predictions_job(spark: SparkSession, data_dir: str, model_type: str = "gb",
-                                  output_dir: str | None = None) -> DataFrame:
-    """Fit the chosen model on training rows, save it with its preprocessing, predict all."""
+def predict_and_save(spark: SparkSession, data_dir: str, model_type: str = "gb",
+                     output_dir: str | None = None) -> tuple[DataFrame, str]:
+    """Fit the chosen model, save it with its preprocessing; (predictions, bundle folder)."""
     build = FeatureBuild(spark, data_dir, BuildSettings(output_dir=output_dir))
     fitted = fit_on(build, models.model_kind(model_type))
     bundle = save_bundle(spark, fitted, build, output_dir)
     preds = fitted.predictions().select("id", F.lit(fitted.model.name).alias("model"),
                                         "split", "label", "prediction")
     path = storage.write_snapshot(preds, "listing_price_predictions", output_dir)
-    build._cache["bundle"] = bundle
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), bundle
+
+
+def listing_price_predictions_job(spark: SparkSession, data_dir: str, model_type: str = "gb",
+                                  output_dir: str | None = None) -> DataFrame:
+    """Fit the chosen model on training rows, save it with its preprocessing, predict all."""
+    return predict_and_save(spark, data_dir, model_type, output_dir)[0]
 
 
 def score_listings(spark: SparkSession, data_dir: str, bundle_path: str,
@@ -134,9 +139,7 @@ def score_new_listings_job(spark: SparkSession, data_dir: str, model_type: str =
     Without ``bundle_path`` a model is first fitted and saved by the prediction job.
     """
     if bundle_path is None:
-        model_name = models.MODEL_NAMES[models.model_kind(model_type)]
-        listing_price_predictions_job(spark, data_dir, model_type, output_dir)
-        bundle_path = storage.latest_snapshot(spark, f"models/{model_name}", output_dir)
+        bundle_path = predict_and_save(spark, data_dir, model_type, output_dir)[1]
     return score_listings(spark, data_dir, bundle_path, output_dir)
 
 
