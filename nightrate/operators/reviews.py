@@ -58,8 +58,8 @@ def review_stats(reviews: DataFrame, lexicon: DataFrame | None = None,
                  as_of: str | None = None) -> DataFrame:
     """Raw per-listing statistics; nulls where a listing has no usable value."""
     per_review = _per_review(reviews, lexicon, as_of)
-    # Fold repeated rows of one review; keyed by listing first so both
-    # aggregations share one hash partitioning on listing_id.
+    # Fold repeated rows of one review (hashed on both keys, so a hot listing
+    # spreads over all tasks), then aggregate per listing with map-side partials.
     once = per_review.groupBy("listing_id", "id").agg(
         F.first("review_date").alias("review_date"),
         F.first("comment_length").alias("comment_length"),
