@@ -189,7 +189,7 @@ def fit_boosting(train: DataFrame, settings: BoostingSettings = BoostingSettings
         featuresCol="features", labelCol="label", lossType="squared",
         maxIter=settings.n_trees, stepSize=settings.learning_rate / 2.0,
         maxDepth=settings.max_depth, subsamplingRate=settings.subsample, seed=settings.seed,
-        cacheNodeIds=True, checkpointInterval=10, featureSubsetStrategy="all")
+        cacheNodeIds=False, checkpointInterval=10, featureSubsetStrategy="all")
     return PriceModel("gb", gbt.fit(centred), float(mean))
 
 
