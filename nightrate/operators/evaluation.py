@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightrate.operators.quantiles import exact_quantiles
+
 def _e():
     return F.col("prediction") - F.col("label")
 
@@ -53,15 +55,23 @@ def calibration_line(pairs: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def _error_summary(errors: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group: n, min, max, quartiles (linear interpolation), sample deviation, bins."""
+    """Per group: n, min, max, quartiles (linear interpolation), sample deviation, bins.
+
+    The quartiles are exact and computed by distributed selection, so no
+    group's errors are gathered in one task.
+    """
+    key = F.to_json(F.struct(*groups))
     s = errors.groupBy(*groups).agg(
         F.count("e").alias("n"), F.min("e").alias("e_min"), F.max("e").alias("e_max"),
-        F.percentile("e", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-        F.stddev_samp("e").alias("s"),
-    )
+        F.stddev_samp("e").alias("s"))
+    quart = exact_quantiles(errors.select(key.alias("key"), F.col("e").alias("x")), [0.25, 0.75])
+    keys = sorted({k for k, _ in quart})
+    qdf = errors.sparkSession.createDataFrame(
+        [(k, quart[(k, 0.25)], quart[(k, 0.75)]) for k in keys], "__key string, q25 double, q75 double")
+    s = s.join(F.broadcast(qdf), key == F.col("__key"), "left").drop("__key")
     r = F.col("e_max") - F.col("e_min")
     n = F.col("n").cast("double")
-    iqr = F.get(F.col("q"), 1) - F.get(F.col("q"), 0)
+    iqr = F.col("q75") - F.col("q25")
     sturges = r / (F.log2(n) + 1)
     fd = F.greatest(2 * iqr * F.pow(n, -1.0 / 3), r / (2 * F.sqrt(n)))
     width = F.least(sturges, fd)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from nightrate.functions.columns import assign_split
 from nightrate.operators.calendar import CALENDAR_FEATURE_COLUMNS
 from nightrate.operators.listings import LISTING_FEATURE_COLUMNS
+from nightrate.operators.quantiles import exact_medians
 from nightrate.operators.reviews import REVIEW_DEFAULTS, REVIEW_FEATURE_COLUMNS
 
 # Numeric listing features (everything of the listing table but id, price, indicators).
@@ -135,6 +136,5 @@ def fit_matrix_prep(wide: DataFrame, numeric: list[str], indicators: list[str],
     prep = MatrixPrep(numeric=list(numeric), indicators=list(indicators),
                       means={c: r[f"mean_{c}"] for c in numeric},
                       stds={c: r[f"std_{c}"] for c in numeric})
-    m = rows.agg(*[F.median(prep.scaled(c)).alias(c) for c in numeric]).first()
-    prep.medians = {c: m[c] for c in numeric}
+    prep.medians = exact_medians(rows, {c: prep.scaled(c) for c in numeric})
     return prep
