@@ -104,17 +104,26 @@ def _raw_density(count_col, area_col):
                   F.try_divide(count_col.cast("double"), area_col))
 
 
+def fit_levels(base: DataFrame) -> dict[str, list[str]]:
+    """Kept levels per category: distinct non-null values in code-point order, minus the first.
+
+    The level count is checked before the sets are gathered, so an unbounded
+    column fails fast instead of filling one task.
+    """
+    counts = base.agg(*[F.count_distinct(c).alias(c) for c in CATEGORY_COLUMNS]).first()
+    for c in CATEGORY_COLUMNS:
+        if counts[c] > MAX_LEVELS:
+            raise ValueError(f"{c} has {counts[c]} levels, more than {MAX_LEVELS}")
+    lv = base.agg(*[F.collect_set(c).alias(c) for c in CATEGORY_COLUMNS]).first()
+    return {c: sorted(lv[c])[1:] for c in CATEGORY_COLUMNS}
+
+
 def fit_listing_stats(base: DataFrame) -> ListingStats:
     """Fit medians, levels and neighbourhood counts on ``spatial_base`` rows."""
     aggs = [F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in MEDIAN_FILL_COLUMNS]
     aggs.append(F.median(F.when(F.col("matched"), F.col("area_km2"))).alias("area_median"))
-    aggs += [F.count_distinct(c).alias(f"n_{c}") for c in CATEGORY_COLUMNS]
     row = base.agg(*aggs).first()
-    for c in CATEGORY_COLUMNS:
-        if row[f"n_{c}"] > MAX_LEVELS:
-            raise ValueError(f"{c} has {row[f'n_{c}']} levels, more than {MAX_LEVELS}")
-    lv = base.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in CATEGORY_COLUMNS]).first()
-    levels = {c: sorted(lv[c])[1:] for c in CATEGORY_COLUMNS}
+    levels = fit_levels(base)
     counts_df = spatial.listings_per_neighbourhood(base)
     if counts_df.limit(MAX_LEVELS + 1).count() > MAX_LEVELS:
         raise ValueError(f"more than {MAX_LEVELS} neighbourhood names")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.columns import (CITY_CENTER, DEFAULT_AS_OF, clean_text, haversine_km,
                                          assign_split)
+from nightrate import storage
 from nightrate.operators import calendar, evaluation, listings, matrix, reviews, spatial
 from nightrate.plans.pipeline import BuildSettings, FeatureBuild
 from nightrate.sources.tables import read_table
@@ -238,25 +239,29 @@ def neighbourhood_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- categories and scaling -----------------------------------------------------
 
-def one_hot_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicator features of the listing categories in long form."""
+def one_hot_encoding_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Indicator features of the listing categories in long form; level lists written."""
     kept = spatial.attach_district(_kept(spark, data_dir), read_table(spark, data_dir, "neighbourhoods"))
-    lv = kept.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in listings.CATEGORY_COLUMNS]).first()
-    parts = []
-    for c in listings.CATEGORY_COLUMNS:
-        for level in sorted(lv[c])[1:]:
-            parts.append(F.struct(F.lit(f"{c}_{level}").alias("feature"),
-                                  F.coalesce(F.col(c) == F.lit(level), F.lit(False)).alias("value")))
+    levels = listings.fit_levels(kept)
+    storage.write_snapshot(spark.createDataFrame(
+        [(c, i + 1, lv) for c in listings.CATEGORY_COLUMNS for i, lv in enumerate(levels[c])],
+        "column_name string, position int, level string"), "category_levels", output_dir)
+    parts = [F.struct(F.lit(f"{c}_{level}").alias("feature"),
+                      F.coalesce(F.col(c) == F.lit(level), F.lit(False)).alias("value"))
+             for c in listings.CATEGORY_COLUMNS for level in levels[c]]
     if not parts:
         return spark.createDataFrame([], "id long, feature string, value boolean")
     return kept.select("id", F.explode(F.array(*parts)).alias("p")).select("id", "p.feature", "p.value")
 
 
-def standard_scaling_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every numeric wide-table feature standardised over all rows, long form."""
-    build = FeatureBuild(spark, data_dir)
+def standard_scaling_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every numeric wide-table feature standardised over all rows, long form; statistics written."""
+    build = FeatureBuild(spark, data_dir, BuildSettings(output_dir=output_dir))
     wide = build.wide()
     prep = matrix.fit_matrix_prep(wide, matrix.WIDE_NUMERIC, [], fit_rows="all")
+    storage.write_snapshot(spark.createDataFrame(
+        [(c, prep.means[c], prep.stds[c]) for c in prep.numeric],
+        "feature string, mean double, std double"), "scaling_statistics", output_dir)
     pairs = F.arrays_zip(F.array(*[F.lit(c) for c in prep.numeric]).alias("feature"),
                          F.array(*[prep.scaled(c) for c in prep.numeric]).alias("scaled"))
     return wide.select("id", F.explode(pairs).alias("p")).select("id", "p.feature", "p.scaled")
