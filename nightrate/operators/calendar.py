@@ -79,3 +79,19 @@ def calendar_median_price_approx(calendar: DataFrame, relative_error: float = 0.
             .groupBy("listing_id")
             .agg(F.count("price_value").alias("n_prices"),
                  F.percentile_approx("price_value", 0.5, accuracy).alias("approx_median_price")))
+
+
+def monthly_availability(calendar: DataFrame) -> DataFrame:
+    """Per listing and calendar month: days offered, share available, mean and max price.
+
+    Every row counts (repeats included, as in the other calendar features).
+    The month is the first day of the row's month. A listing holding a large
+    share of the calendar is combined map-side per (listing, month) before the
+    shuffle, so its rows never meet in one task.
+    """
+    v = calendar_day_values(calendar).withColumn("month", F.trunc("date", "month"))
+    return v.groupBy("listing_id", "month").agg(
+        F.count("*").alias("days"),
+        F.avg("available_flag").cast("double").alias("share_available"),
+        F.avg("price_value").alias("mean_price"),
+        F.max("price_value").alias("max_price"))

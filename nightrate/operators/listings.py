@@ -225,3 +225,19 @@ def approx_median_fill(listings: DataFrame, cap: float = PRICE_CAP,
         for c in APPROX_MEDIAN_COLUMNS])).alias("s")).select("s.*")
     return stacked.groupBy("column_name").agg(
         F.percentile_approx("v", 0.5, accuracy).alias("approx_median"))
+
+
+def host_summary(listings: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
+    """Per host: listings, listings kept by the cap, their mean price, superhost flag, areas.
+
+    Hosts with very many listings are a skewed key; the aggregation is
+    combined map-side, so the shuffle carries one partial row per host and task.
+    """
+    pv = parse_money("price")
+    kept = pv < F.lit(float(cap))
+    return listings.groupBy("host_id").agg(
+        F.count("*").alias("n_listings"),
+        F.count_if(kept).cast("long").alias("n_kept"),
+        F.avg(F.when(kept, pv)).alias("mean_kept_price"),
+        F.max(F.when(F.col("host_is_superhost") == "t", 1).otherwise(0)).cast("boolean").alias("is_superhost"),
+        F.count_distinct("neighbourhood_cleansed").alias("n_neighbourhoods"))

@@ -346,3 +346,15 @@ def error_kde_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curve of test-split baseline errors."""
     return evaluation.error_kde(baseline_pairs(spark, data_dir).where(F.col("split") == "test"))
 
+
+
+# --- added reports ----------------------------------------------------------------
+
+def calendar_monthly_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonality per listing and month: days offered, share available, mean and max price."""
+    return calendar.monthly_availability(read_table(spark, data_dir, "calendar_days"))
+
+
+def host_listing_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host: listing count, listings under the cap, their mean price, superhost, areas."""
+    return listings.host_summary(read_table(spark, data_dir, "listings"))
