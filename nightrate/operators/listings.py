@@ -119,15 +119,20 @@ def fit_levels(base: DataFrame) -> dict[str, list[str]]:
 
 
 def fit_listing_stats(base: DataFrame) -> ListingStats:
-    """Fit medians, levels and neighbourhood counts on ``spatial_base`` rows."""
+    """Fit medians, levels and neighbourhood counts on ``spatial_base`` rows.
+
+    The median-filled columns and the per-row areas hold few distinct values
+    (counts, scores, one area per neighbourhood), so Spark's exact ``median``,
+    whose buffer holds one entry per distinct value, stays small.
+    """
     aggs = [F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in MEDIAN_FILL_COLUMNS]
     aggs.append(F.median(F.when(F.col("matched"), F.col("area_km2"))).alias("area_median"))
     row = base.agg(*aggs).first()
     levels = fit_levels(base)
-    counts_df = spatial.listings_per_neighbourhood(base)
-    if counts_df.limit(MAX_LEVELS + 1).count() > MAX_LEVELS:
+    count_rows = spatial.listings_per_neighbourhood(base).limit(MAX_LEVELS + 1).collect()
+    if len(count_rows) > MAX_LEVELS:
         raise ValueError(f"more than {MAX_LEVELS} neighbourhood names")
-    counts = {r["neighbourhood_cleansed"]: int(r["listing_count"]) for r in counts_df.collect()}
+    counts = {r["neighbourhood_cleansed"]: int(r["listing_count"]) for r in count_rows}
     stats = ListingStats(
         medians={c: row[f"m_{c}"] for c in MEDIAN_FILL_COLUMNS},
         area_median=row["area_median"], levels=levels, neighbourhood_counts=counts)
@@ -143,7 +148,7 @@ def _counts_frame(spark, stats: ListingStats) -> DataFrame:
 
 
 def _with_counts_and_area(base: DataFrame, stats: ListingStats) -> DataFrame:
-    counts = spatial.small_side(_counts_frame(base.sparkSession, stats))
+    counts = F.broadcast(_counts_frame(base.sparkSession, stats))
     joined = base.join(counts, base["neighbourhood_cleansed"] == counts["__count_name"], "left") \
         .drop("__count_name")
     area = F.when(F.col("matched"), F.col("area_km2")).otherwise(F.lit(stats.area_median).cast("double"))

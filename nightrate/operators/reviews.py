@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.columns import days_since, parse_date, text_length
+from nightrate.operators.partitioning import spread
 from nightrate.operators.sentiment import score_reviews
 
 REVIEW_FEATURE_COLUMNS = ["review_count", "avg_review_length", "days_since_last_review",
@@ -40,7 +41,7 @@ def review_dates(reviews: DataFrame, as_of: str | None = None) -> DataFrame:
 
 
 def _per_review(reviews: DataFrame, lexicon: DataFrame | None, as_of: str | None) -> DataFrame:
-    base = reviews.select("id", "listing_id", "date", "comments")
+    base = spread(reviews.select("id", "listing_id", "date", "comments"))
     if lexicon is not None:
         base = score_reviews(base, lexicon)
     else:
@@ -106,5 +107,5 @@ def review_features(reviews: DataFrame, lexicon: DataFrame, as_of: str | None =
 
 def review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Sentiment of every distinct review."""
-    scored = score_reviews(distinct_reviews(reviews).select("id", "listing_id", "comments"), lexicon)
+    scored = score_reviews(spread(distinct_reviews(reviews).select("id", "listing_id", "comments")), lexicon)
     return scored.select("id", "listing_id", "sentiment")

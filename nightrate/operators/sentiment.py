@@ -10,8 +10,9 @@ its word tokens, or 0 when it has none (null, empty or blank text included).
 Two physical plans compute the same score:
 
 * ``map`` (default while the lexicon is small): the lexicon rides along in the
-  plan as three literal maps and each comment is scored by array functions in
-  one pass, with no shuffle, join or Python.
+  plan as a literal map and each comment is scored by array functions in one
+  pass, with no shuffle, join or Python. Spark map lookups scan their keys, so
+  this plan is used up to ``MAX_INLINE_LEXICON`` words.
 * ``join`` (any lexicon size): tokens are exploded with their two predecessors,
   joined to the lexicon, and averaged per review. This shuffles the tokens, so
   it is only chosen when the lexicon is too big to inline.
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lexicon that is inlined into the plan as literal maps.
-MAX_INLINE_LEXICON = 50_000
+MAX_INLINE_LEXICON = 2_000
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
@@ -35,15 +36,24 @@ def tokens(c: Column | str) -> Column:
     return F.transform(raw, lambda t: F.lower(t))
 
 
-def _literal_map(pairs: list[tuple[str, float]]) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    keys = F.array(*[F.lit(k) for k, _ in pairs])
-    vals = F.array(*[F.lit(float(v)) for _, v in pairs])
+# Lexicon kinds as small codes in the per-token lookup.
+WORD, INTENSIFIER, NEGATOR = 1, 2, 3
+
+
+def _lexicon_map(words, intensifiers, negators) -> Column:
+    """Literal map word → (code, value): polarity for words, intensity for intensifiers."""
+    entries = ([(w, WORD, p) for w, p in words] + [(w, INTENSIFIER, i) for w, i in intensifiers]
+               + [(w, NEGATOR, 0.0) for w, _ in negators])
+    if not entries:
+        return F.create_map().cast("map<string,struct<code:int,value:double>>")
+    keys = F.array(*[F.lit(w) for w, _, _ in entries])
+    vals = F.array(*[F.struct(F.lit(c).alias("code"), F.lit(float(v)).alias("value"))
+                     for _, c, v in entries])
     return F.map_from_arrays(keys, vals)
 
 
 def inline_lexicon(lexicon: DataFrame):
+    """(words, intensifiers, negators) as Python lists, or None when too large to inline."""
     lex = lexicon.select("word", "polarity", "intensity", "kind").where(F.col("word").isNotNull())
     rows = lex.limit(MAX_INLINE_LEXICON + 1).collect()
     if len(rows) > MAX_INLINE_LEXICON:
@@ -57,29 +67,27 @@ def inline_lexicon(lexicon: DataFrame):
 def sentiment_of(text: Column | str, words, intensifiers, negators) -> Column:
     """Sentiment of ``text`` for an inlined lexicon, as one column expression.
 
-    One left-to-right ``aggregate`` over the tokens carries the two previous
-    tokens and the running sum and count of word scores, so a comment costs
-    time linear in its length and the tokenizer appears once in the plan.
+    Each token is looked up once (Spark map lookups scan the keys, so the
+    inline plan is kept for small lexicons); a left-to-right ``aggregate`` over
+    the looked-up codes then carries the two previous codes and the running
+    sum and count of word scores, so a comment costs time linear in its length.
     """
-    pol, inten, neg = _literal_map(words), _literal_map(intensifiers), _literal_map(negators)
-    empty = F.lit(None).cast("string")
-    init = F.struct(empty.alias("p1"), empty.alias("p2"),
+    lex = _lexicon_map(words, intensifiers, negators)
+    coded = F.transform(tokens(text), lambda t: F.try_element_at(lex, t))
+    init = F.struct(F.lit(0).alias("c1"), F.lit(0.0).alias("v1"), F.lit(0).alias("c2"),
                     F.lit(0.0).alias("total"), F.lit(0).alias("n"))
 
-    def is_in(m, x):
-        return F.coalesce(F.map_contains_key(m, F.coalesce(x, F.lit(""))) & x.isNotNull(),
-                          F.lit(False))
-
-    def step(acc, t):
-        p1, p2 = acc["p1"], acc["p2"]
-        boosted = is_in(inten, p1)
-        factor = F.when(boosted, F.element_at(inten, p1)).otherwise(F.lit(1.0))
-        clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.element_at(pol, t) * factor))
-        before = F.when(boosted, p2).otherwise(p1)
-        score = F.when(is_in(neg, before), clamped * F.lit(-0.5)).otherwise(clamped)
-        hit = F.map_contains_key(pol, t)
+    def step(acc, e):
+        code = F.coalesce(e["code"], F.lit(0))
+        value = F.coalesce(e["value"], F.lit(0.0))
+        boosted = acc["c1"] == INTENSIFIER
+        factor = F.when(boosted, acc["v1"]).otherwise(F.lit(1.0))
+        clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value * factor))
+        before = F.when(boosted, acc["c2"]).otherwise(acc["c1"])
+        score = F.when(before == NEGATOR, clamped * F.lit(-0.5)).otherwise(clamped)
+        hit = code == WORD
         return F.struct(
-            t.alias("p1"), p1.alias("p2"),
+            code.alias("c1"), value.alias("v1"), acc["c1"].alias("c2"),
             (acc["total"] + F.when(hit, score).otherwise(F.lit(0.0))).alias("total"),
             (acc["n"] + F.when(hit, F.lit(1)).otherwise(F.lit(0))).alias("n"),
         )
@@ -87,7 +95,7 @@ def sentiment_of(text: Column | str, words, intensifiers, negators) -> Column:
     def finish(acc):
         return F.when(acc["n"] > 0, acc["total"] / acc["n"]).otherwise(F.lit(0.0))
 
-    return F.aggregate(tokens(text), init, step, finish)
+    return F.aggregate(coded, init, step, finish)
 
 
 def with_sentiment(df: DataFrame, text_col: str, words, intensifiers, negators,

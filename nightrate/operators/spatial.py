@@ -23,16 +23,23 @@ from nightrate.functions.columns import haversine_km
 
 KM_PER_DEGREE = 111.0
 POLYGON_TYPES = ["Polygon", "MultiPolygon"]
-# Dimensions up to this many rows are broadcast to the listing joins.
-MAX_BROADCAST_ROWS = 1_000_000
+# Dimensions up to this many rows are materialised once and broadcast to the listing joins.
+MAX_BROADCAST_ROWS = 100_000
 
 _RING = "array<array<double>>"
 
 
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """A small dimension, materialised once and broadcast, or ``df`` itself when large.
+
+    At most ``max_rows + 1`` rows are fetched to check the size. A dimension
+    within the bound becomes a local table (so later jobs do not recompute its
+    lineage) marked for broadcast; a larger one is left to a shuffle join.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def usable_features(shapes: DataFrame) -> DataFrame:
