@@ -49,6 +49,19 @@ def dense_features(ids: DataFrame, weights: DataFrame, vocab_terms: list[str]) -
     terms = F.array(*[F.lit(t) for t in vocab_terms]) if vocab_terms else F.array().cast("array<string>")
     pairs = F.transform(terms, lambda t: F.struct(
         F.concat(F.lit("tfidf_"), t).alias("feature"),
-        F.coalesce(F.element_at(F.coalesce("m", F.create_map().cast("map<string,double>")), t),
+        F.coalesce(F.try_element_at(F.coalesce("m", F.create_map().cast("map<string,double>")), t),
                    F.lit(0.0)).alias("weight")))
     return docs.select("id", F.explode(pairs).alias("p")).select("id", "p.feature", "p.weight")
+
+
+def attach_text_features(listing_feats: DataFrame, weights: DataFrame, vocab_terms: list[str]) -> DataFrame:
+    """Listing rows with one ``tfidf_<term>`` column per vocabulary term, 0 where absent.
+
+    The pivot lists its values explicitly (the fitted vocabulary), so Spark
+    does not scan for them and the column set is fixed for scoring; the
+    prefix keeps a term such as ``price`` from clashing with a listing column.
+    """
+    wide = (weights.withColumn("feature", F.concat(F.lit("tfidf_"), F.col("term")))
+            .groupBy("id").pivot("feature", [f"tfidf_{t}" for t in vocab_terms]).agg(F.first("weight")))
+    joined = listing_feats.join(wide, "id", "left")
+    return joined.fillna(0.0, subset=[f"tfidf_{t}" for t in vocab_terms])

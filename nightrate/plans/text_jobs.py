@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate import storage
 from nightrate.operators import listings, text
+from nightrate.plans.pipeline import BuildSettings, FeatureBuild
 from nightrate.sources.tables import read_table
 
 # Largest vocabulary inlined into the dense feature job.
@@ -36,3 +37,14 @@ def description_text_features_job(spark: SparkSession, data_dir: str, top_k: int
     kept, tf, vocab = _fit(spark, data_dir, top_k, output_dir)
     terms = sorted(r["term"] for r in vocab.select("term").collect())
     return text.dense_features(kept, text.tfidf(tf, vocab), terms)
+
+
+def listing_text_features_job(spark: SparkSession, data_dir: str, top_k: int = 100,
+                              output_dir: str | None = None) -> DataFrame:
+    """Listing feature table with one TF-IDF column per vocabulary term joined on id."""
+    if top_k > MAX_VOCABULARY:
+        raise ValueError(f"top_k above {MAX_VOCABULARY}")
+    _, tf, vocab = _fit(spark, data_dir, top_k, output_dir)
+    terms = sorted(r["term"] for r in vocab.select("term").collect())
+    feats = FeatureBuild(spark, data_dir, BuildSettings(output_dir=output_dir)).listing_features()
+    return text.attach_text_features(feats, text.tfidf(tf, vocab), terms)
