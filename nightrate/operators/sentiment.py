@@ -113,13 +113,16 @@ def _sentiment_by_join(reviews: DataFrame, lexicon: DataFrame, text_col: str) ->
     negs = lex.where(F.col("kind") == "negator").select(
         F.col("word").alias("neg_word"), F.lit(True).alias("is_neg"))
     toks = reviews.select("id", tokens(text_col).alias("toks"))
-    exploded = toks.select(
-        "id", F.posexplode("toks").alias("pos", "tok"), "toks"
-    ).select(
-        "id", "tok",
-        F.when(F.col("pos") >= 1, F.get("toks", F.col("pos") - 1)).alias("prev1"),
-        F.when(F.col("pos") >= 2, F.get("toks", F.col("pos") - 2)).alias("prev2"),
-    )
+    n = F.size("toks")
+    none = F.array(F.lit(None).cast("string"))
+    prev1 = F.when(n > 1, F.concat(none, F.slice("toks", 1, n - 1))).otherwise(none)
+    prev2 = F.when(n > 2, F.concat(none, none, F.slice("toks", 1, n - 2))) \
+        .otherwise(F.concat(none, none))
+    # Each token travels with its two predecessors only, so a long comment
+    # costs rows linear in its length.
+    exploded = toks.select("id", F.explode(F.arrays_zip(
+        F.col("toks").alias("tok"), prev1.alias("prev1"), prev2.alias("prev2"))).alias("t")) \
+        .select("id", "t.tok", "t.prev1", "t.prev2").where(F.col("tok").isNotNull())
     scored = (exploded.join(words, "tok")
               .join(intens, "prev1", "left")
               .withColumn("before", F.when(F.col("boost").isNotNull(), F.col("prev2"))
