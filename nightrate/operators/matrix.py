@@ -116,14 +116,6 @@ class MatrixPrep:
                          F.explode(pairs).alias("p")).select("id", "split", "label", "p.feature", "p.value")
 
 
-def indicator_names(wide: DataFrame, max_names: int = 100_000) -> list[str]:
-    """Every indicator name that occurs in some row, ascending."""
-    names = wide.select(F.explode("indicators").alias("n")).distinct()
-    if names.limit(max_names + 1).count() > max_names:
-        raise ValueError(f"more than {max_names} indicator features")
-    return sorted(r["n"] for r in names.collect())
-
-
 def fit_matrix_prep(wide: DataFrame, numeric: list[str], indicators: list[str],
                     fit_rows: str = "train") -> MatrixPrep:
     """Fit means, population deviations and scaled medians on the chosen rows."""

@@ -11,11 +11,11 @@ Here the selection takes two distributed passes:
 1. ``count`` and ``percentile_approx`` per key give n and a value bracket
    [a, b] that surely contains the wanted positions (the sketch's rank error
    is at most n/accuracy; the bracket is a few times wider).
-2. One aggregation counts the values below a and the occurrences of each
-   distinct value inside [a, b]; only those few rows reach the driver, which
-   walks them to the exact positions. If a bracket ever misses (it cannot
-   with the sketch's guarantee, but ties and rounding are cheap to guard),
-   the bracket is widened and pass 2 repeated.
+2. One aggregation counts the values below a, the occurrences of each
+   distinct value inside [a, b], and the nearest values just outside; only
+   those few rows reach the driver, which walks them to the exact positions.
+   If a bracket ever misses by more than one position (the sketch's guarantee
+   rules this out, but it is cheap to guard), it is widened and pass 2 repeated.
 """
 
 from __future__ import annotations
@@ -58,19 +58,26 @@ def exact_quantiles(long: DataFrame, probs: list[float], accuracy: int = ACCURAC
         windows = spark.createDataFrame(
             [(i, k, a, b) for i, (k, q, n, a, b) in enumerate(pending)],
             f"wid int, key {key_type}, a double, b double")
-        tagged = data.join(F.broadcast(windows), "key").where(F.col("x") <= F.col("b"))
-        counts = (tagged.select("wid", F.when(F.col("x") < F.col("a"), F.lit(None)).otherwise(F.col("x")).alias("v"))
-                  .groupBy("wid", "v").agg(F.count("*").alias("c")).collect())
-        by_window: dict[int, list] = {}
+        tagged = data.join(F.broadcast(windows), "key")
+        side = F.when(F.col("x") < F.col("a"), F.lit(-1)).when(F.col("x") > F.col("b"), F.lit(1)) \
+            .otherwise(F.lit(0))
+        counts = (tagged.select("wid", side.alias("side"), F.when(side == 0, F.col("x")).alias("v"), "x")
+                  .groupBy("wid", "side", "v")
+                  .agg(F.count("*").alias("c"), F.max("x").alias("mx"), F.min("x").alias("mn")).collect())
+        by_window: dict[int, dict] = {}
         for r in counts:
-            by_window.setdefault(r["wid"], []).append((r["v"], r["c"]))
+            w = by_window.setdefault(r["wid"], {"below": 0, "prev": None, "next": None, "inside": []})
+            if r["side"] < 0:
+                w["below"], w["prev"] = r["c"], r["mx"]
+            elif r["side"] > 0:
+                w["next"] = r["mn"]
+            else:
+                w["inside"].append((r["v"], r["c"]))
         retry = []
         for i, (k, q, n, a, b) in enumerate(pending):
-            rows = by_window.get(i, [])
-            below = sum(c for v, c in rows if v is None)
-            inside = sorted((v, c) for v, c in rows if v is not None)
+            w = by_window.get(i, {"below": 0, "prev": None, "next": None, "inside": []})
             lo_pos, hi_pos, frac = _positions(n, q)
-            found = _pick(inside, below, lo_pos, hi_pos)
+            found = _pick(sorted(w["inside"]), w["below"], w["prev"], w["next"], lo_pos, hi_pos)
             if found is None:
                 retry.append((k, q, n, a, b))
             else:
@@ -88,13 +95,18 @@ def exact_quantiles(long: DataFrame, probs: list[float], accuracy: int = ACCURAC
     return result
 
 
-def _pick(inside, below, lo_pos, hi_pos):
-    """Values at the two positions, or None when the window does not hold them."""
-    if below > lo_pos:
+def _pick(inside, below, prev, nxt, lo_pos, hi_pos):
+    """Values at the two positions, or None when the window and its neighbours miss them.
+
+    ``prev`` is the largest value below the window and ``nxt`` the smallest
+    above it, so positions one step outside the window are resolved too.
+    """
+    ordered = ([(prev, 1)] if prev is not None else []) + list(inside) + ([(nxt, 1)] if nxt is not None else [])
+    seen = below - (1 if prev is not None else 0)
+    if seen > lo_pos:
         return None
-    seen = below
     v_lo = v_hi = None
-    for v, c in inside:
+    for v, c in ordered:
         if v_lo is None and lo_pos < seen + c:
             v_lo = v
         if hi_pos < seen + c:

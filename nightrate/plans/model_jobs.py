@@ -26,7 +26,6 @@ from nightrate.operators.models import BoostingSettings, ForestSettings, PriceMo
 from nightrate.plans.pipeline import BuildSettings, FeatureBuild, training_rows
 from nightrate.session import new_run_dir
 
-MODEL_ORDER = ["gradient_boosting", "linear_regression", "random_forest"]
 KIND_OF = {"gradient_boosting": "gb", "random_forest": "rf", "linear_regression": "lr"}
 
 
@@ -60,6 +59,7 @@ def _fit_job(spark, data_dir, kind, output_dir=None, save: bool = False) -> Data
     fitted = fit_on(build, kind)
     if save:
         save_bundle(spark, fitted, build, output_dir)
+    build.release()
     return fitted.predictions()
 
 
@@ -110,6 +110,7 @@ def predict_and_save(spark: SparkSession, data_dir: str, model_type: str = "gb",
     preds = fitted.predictions().select("id", F.lit(fitted.model.name).alias("model"),
                                         "split", "label", "prediction")
     path = storage.write_snapshot(preds, "listing_price_predictions", output_dir)
+    build.release()
     return spark.read.parquet(path), bundle
 
 
@@ -149,6 +150,7 @@ def _price_models(spark, data_dir, feature_set) -> DataFrame:
     build = FeatureBuild(spark, data_dir)
     build.assembled(feature_set)
     fits = _parallel(lambda kind: fit_on(build, kind, feature_set), ["gb", "lr", "rf"])
+    build.release()
     frames = [evaluation.metrics(f.predictions().withColumn("model", F.lit(f.model.name)),
                                  ["model", "split"]) for f in fits]
     out = frames[0]
@@ -187,6 +189,7 @@ def _ablation(spark, data_dir, kind, output_dir=None):
     best = evaluation.best_feature_set(result, model_name)
     best_set = best.first()["feature_set"]
     best_fit = fits[matrix.FEATURE_SETS.index(best_set)]
+    build.release()
     return build, fits, result, best, best_fit
 
 
@@ -245,7 +248,9 @@ def staged_mae_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for fs in matrix.FEATURE_SETS:
         build.assembled(fs)
     fits = _parallel(lambda fs: fit_on(build, "gb", fs), matrix.FEATURE_SETS)
-    return _staged_frame(spark, fits)
+    frame = _staged_frame(spark, fits)
+    build.release()
+    return frame
 
 
 # Ridge penalty used only to make coefficient rankings stable under collinearity.
@@ -283,6 +288,7 @@ def model_diagnostics_job(spark: SparkSession, data_dir: str, output_dir: str |
     test = preds.where(F.col("split") == "test")
     storage.write_snapshot(evaluation.error_histogram(test, ["model"]), "model_error_histograms", output_dir)
     storage.write_snapshot(evaluation.error_kde(test, ["model"]), "model_error_kde", output_dir)
+    build.release()
     cal = evaluation.calibration_line(preds, ["model", "split"])
     res = evaluation.residual_stats(preds, ["model", "split"]).drop("n")
     return cal.join(res, ["model", "split"]).select(
@@ -329,6 +335,7 @@ def hyperparameter_search_job(spark: SparkSession, data_dir: str, seed: int = 42
     refit = models.fit_boosting(train, draws[best])
     refit.save(spark, new_run_dir(spark, "models/hyperparameter_search_best", output_dir))
     train.unpersist()
+    build.release()
     rows = [(d + 1, s.n_trees, s.learning_rate, s.max_depth, s.subsample, cv_mae[d], d == best)
             for d, s in enumerate(draws)]
     return spark.createDataFrame(rows, "draw int, n_trees int, learning_rate double, max_depth int, "

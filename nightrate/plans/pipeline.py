@@ -47,12 +47,7 @@ class FeatureBuild:
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         if not self.settings.write_tables:
             return df
-        path = storage.write_snapshot(df, name, self.settings.output_dir)
-        self._cache[f"path:{name}"] = path
-        return self.spark.read.parquet(path)
-
-    def path_of(self, name: str) -> str | None:
-        return self._cache.get(f"path:{name}")
+        return self.spark.read.parquet(storage.write_snapshot(df, name, self.settings.output_dir))
 
     def listing_features(self) -> DataFrame:
         if "listing" not in self._cache:

@@ -27,3 +27,13 @@ def test_exact_medians_of_expressions(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, None), (3.0, 1.0), (10.0, 2.0), (None, 9.0)], "u double, v double")
     got = exact_medians(df, {"u": F.col("u"), "v2": F.col("v") * 2})
     assert got == {"u": 2.5, "v2": 7.0}
+
+
+def test_small_even_counts_resolve_without_widening(spark, monkeypatch):
+    from nightrate.operators import quantiles
+    calls = []
+    monkeypatch.setattr(quantiles, "_widened", lambda *a: calls.append(a) or [])
+    rows = [("k", float(v)) for v in [5, 1, 9, 3, 7, 2, 8, 4]] + [("j", float(v)) for v in range(272)]
+    got = quantiles.exact_quantiles(spark.createDataFrame(rows, "key string, x double"), [0.25, 0.5, 0.75])
+    assert got[("k", 0.5)] == 4.5 and got[("j", 0.5)] == 135.5 and got[("j", 0.25)] == 67.75
+    assert not calls
