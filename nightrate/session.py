@@ -8,7 +8,6 @@ folder gets a fresh temporary one, which is what tests and laptops need.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -90,12 +89,3 @@ def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     base = (root or output_root(spark)).rstrip("/")
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{base}/{name}/run={stamp}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for ``path``, or None if it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -49,10 +49,6 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
 }
 
 
-def schema_of(name: str) -> T.StructType:
-    return T.StructType([T.StructField(c, t, True) for c, t in SCHEMAS[name]])
-
-
 def _nan_to_null(c: Column, dtype: T.DataType) -> Column:
     # One NaN would turn every mean and deviation into NaN; treat it as missing.
     if isinstance(dtype, T.DoubleType):
