@@ -4,6 +4,7 @@ import datetime as dt
 
 from nightrate.operators import updates
 
+# Listings and re-scrapes below are made up for the test.
 LISTINGS = [(1, "$10.00", 1, 10, 5, "t"), (2, "$20.00", 2, 20, 6, "f"), (3, "$30.00", 3, 30, 7, None)]
 
 
