@@ -120,25 +120,27 @@ class PriceModel:
         return PriceModel(meta["kind"], loader.load(f"{path}/mllib"), meta["offset"])
 
 
-def _qr_r_factors(batches, width: int):
-    """R factor of the stacked rows of one partition (columns c0..c{width-1})."""
-    import pandas as pd
-    blocks = [b.to_numpy(dtype=float) for b in batches if len(b)]
-    if not blocks:
-        return
-    a = np.vstack(blocks)
-    r = np.linalg.qr(a, mode="r")
-    yield pd.DataFrame(r, columns=[f"c{i}" for i in range(width)])
-
-
 def _tsqr(rows: DataFrame, width: int, fan_in: int = 64) -> np.ndarray:
-    """R of the tall matrix held in ``rows`` (columns c0..), by a two-level TSQR."""
+    """R of the tall matrix held in ``rows`` (columns c0..), by a two-level TSQR.
+
+    The per-partition step is a closure that imports only NumPy and pandas,
+    so it ships to Python workers by value and needs no library installed there.
+    """
     schema = ", ".join(f"c{i} double" for i in range(width))
-    stage = rows.mapInPandas(lambda it: _qr_r_factors(it, width), schema)
+
+    def r_factor(batches):
+        import numpy
+        import pandas
+        blocks = [b.to_numpy(dtype=float) for b in batches if len(b)]
+        if blocks:
+            r = numpy.linalg.qr(numpy.vstack(blocks), mode="r")
+            yield pandas.DataFrame(r, columns=[f"c{i}" for i in range(width)])
+
+    stage = rows.mapInPandas(r_factor, schema)
     n_parts = stage.rdd.getNumPartitions()
     while n_parts > fan_in:
         n_parts = max(1, n_parts // fan_in)
-        stage = stage.coalesce(n_parts).mapInPandas(lambda it: _qr_r_factors(it, width), schema)
+        stage = stage.coalesce(n_parts).mapInPandas(r_factor, schema)
     stacked = np.asarray(stage.collect(), dtype=float).reshape(-1, width)
     return np.linalg.qr(stacked, mode="r") if len(stacked) else np.zeros((0, width))
 
