@@ -146,3 +146,14 @@ def test_histogram_zero_range(spark):
     h = evaluation.error_histogram(pairs).collect()
     assert [(r["bin"], r["count"]) for r in h] == [(1, 2)]
     assert evaluation.error_kde(pairs).count() == 0
+
+
+def test_saved_levels_ignore_unseen_categories(spark):
+    from nightrate.operators.listings import ListingStats, indicators_column
+    stats = ListingStats(levels={"room_type": ["Private room", "Shared room"], "property_type": [],
+                                 "neighbourhood_cleansed": ["b"], "neighbourhood_group": []})
+    rows = [("Shared room", "Loft", "b", "x"), ("Castle room", "Loft", "zz", None), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "room_type string, property_type string, "
+                                     "neighbourhood_cleansed string, neighbourhood_group string")
+    got = [r[0] for r in df.select(indicators_column(stats)).collect()]
+    assert got == [["neighbourhood_cleansed_b", "room_type_Shared room"], [], []]
