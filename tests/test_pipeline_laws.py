@@ -38,3 +38,13 @@ def test_ingest_listings_keeps_every_row(spark):
     src = read_table(spark, data, "listings")
     valid, rejected = ingest_jobs.validate_listings(src)
     assert valid.count() + rejected.count() == src.count()
+
+
+def test_design_matrix_is_one_row_per_listing_and_feature(spark):
+    data = sf_dir("sf0.001")
+    dm = feature_jobs.design_matrix_job(spark, data)
+    widths = {r.feature_set: r for r in feature_jobs.feature_set_widths_job(spark, data).collect()}
+    full = widths["All Features"]
+    assert dm.count() == full.n_rows * full.n_features
+    assert dm.select("id", "feature").distinct().count() == dm.count()
+    assert widths["Listings Only"].n_features + 8 == full.n_features
