@@ -1,6 +1,7 @@
 """Hand-computed cases for the column functions and per-listing features."""
 
 import math
+import random
 import re
 
 import pytest
@@ -157,3 +158,22 @@ def test_saved_levels_ignore_unseen_categories(spark):
                                      "neighbourhood_cleansed string, neighbourhood_group string")
     got = [r[0] for r in df.select(indicators_column(stats)).collect()]
     assert got == [["neighbourhood_cleansed_b", "room_type_Shared room"], [], []]
+
+
+def test_kde_matches_direct_formula(spark):
+    import numpy as np
+    rnd = random.Random(5)
+    e = [rnd.gauss(3, 4) for _ in range(60)]
+    pairs = spark.createDataFrame([(0.0, v) for v in e], "label double, prediction double")
+    curve = sorted(evaluation.error_kde(pairs).collect(), key=lambda r: r.point)
+    hist = evaluation.error_histogram(pairs).collect()
+    arr = np.array(e)
+    n, s = len(arr), arr.std(ddof=1)
+    h = s * n ** (-0.2)
+    xs = np.linspace(arr.min(), arr.max(), 200)
+    dens = np.exp(-((xs[:, None] - arr[None, :]) ** 2) / (2 * h * h)).sum(1) / (n * h * math.sqrt(2 * math.pi))
+    width = (arr.max() - arr.min()) / len(hist)
+    assert [r.point for r in curve] == list(range(1, 201))
+    assert np.allclose([r.x for r in curve], xs, rtol=0, atol=1e-9)
+    assert np.allclose([r.density for r in curve], dens, rtol=1e-9)
+    assert np.allclose([r.count_density for r in curve], dens * n * width, rtol=1e-9)
