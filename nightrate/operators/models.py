@@ -34,7 +34,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.session import checkpoint_dir
+from nightrate.session import shared_dir
 
 MODEL_NAMES = {"gb": "gradient_boosting", "rf": "random_forest", "lr": "linear_regression"}
 
@@ -174,7 +174,7 @@ def fit_linear(train: DataFrame, reg_param: float = 0.0) -> PriceModel:
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PriceModel:
-    checkpoint_dir(train.sparkSession)
+    shared_dir(train.sparkSession)
     rf = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=settings.n_trees,
         maxDepth=settings.max_depth, featureSubsetStrategy="all", bootstrap=True,
@@ -184,7 +184,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
 
 
 def fit_boosting(train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> PriceModel:
-    checkpoint_dir(train.sparkSession)
+    shared_dir(train.sparkSession)
     mean = train.agg(F.avg("label")).first()[0] or 0.0
     centred = train.withColumn("label", F.col("label") - F.lit(mean))
     gbt = GBTRegressor(

@@ -8,9 +8,12 @@ folder gets a fresh temporary one, which is what tests and laptops need.
 
 from __future__ import annotations
 
+import re
+import shutil
 import tempfile
 import time
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,30 +45,42 @@ def build_session(app_name: str = "nightrate", master: str | None = None,
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.match(r"local(\[|$)", spark.sparkContext.master) is not None
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, the same in every session.
 
-    Reads ``spark.checkpoint.dir`` (or the SparkContext's current checkpoint
-    folder). Only a local-mode session without one gets a fresh temporary
-    folder; a cluster session without one is a configuration error.
+    This is ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir`` (Spark appends a random name per context,
+    which is taken off again). Only a local-mode session with neither gets a
+    fresh temporary folder; a cluster session without one is a configuration
+    error.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
+    if configured:
+        return configured.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(HDFS, S3, ...) that every executor can reach")
-        configured = tempfile.mkdtemp(prefix="nightrate-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="nightrate-shared-"))
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to Spark's Python workers, once for each SparkContext.
+
+    Functions that run in tasks can then import it on machines where it isn't
+    installed. A package that already came as an archive is on the workers.
+    """
+    package = Path(__file__).parent
+    sc = spark.sparkContext
+    if package.is_dir() and not any(path.endswith(f"/{package.name}.zip") for path in sc.listFiles):
+        sc.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp(prefix='nightrate-package-')}/{package.name}", "zip",
+                                         package.parent, package.name))
 
 
 def output_root(spark: SparkSession) -> str:
@@ -77,7 +92,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tables"
+    return shared_dir(spark) + "/tables"
 
 
 def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:

@@ -31,7 +31,7 @@ from nightrate import storage
 from nightrate.functions.columns import DEFAULT_AS_OF, days_since, flag_to_int, parse_date, parse_money
 from nightrate.operators.calendar import CALENDAR_FEATURE_COLUMNS
 from nightrate.operators.sentiment import inline_lexicon, sentiment_of
-from nightrate.session import checkpoint_dir
+from nightrate.session import shared_dir
 from nightrate.sources.tables import read_stream, read_table
 
 
@@ -134,7 +134,7 @@ def start_review_sentiment(reviews: DataFrame, lexicon: DataFrame, sink_dir: str
 def _locations(spark, name, data_dir, output_dir):
     sfx = _suffix(data_dir)
     table = storage.table_dir(spark, f"{name}_{sfx}", output_dir)
-    ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}_{sfx}"
+    ckpt = f"{shared_dir(spark)}/streams/{name}_{sfx}"
     return table, ckpt
 
 
