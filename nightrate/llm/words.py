@@ -47,12 +47,20 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table[:size]
 
 
+def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from each start to its end."""
+    hashes = (sums[end] - sums[start]) * _power_table(_INVERSE, len(sums))[start]
+    return mix(hashes + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
 @dataclass
 class Words:
     """The words of ``n_docs`` texts in order; ``doc`` is non-decreasing."""
 
     n_docs: int
-    data: np.ndarray     # folded bytes of all texts, a space after each
+    raw: np.ndarray      # bytes of all texts, a space after each
+    data: np.ndarray     # the same, folded
+    sums: np.ndarray     # running sums that hashes are taken from
     doc: np.ndarray      # which text a word is in
     start: np.ndarray    # first byte of the word in data
     end: np.ndarray      # byte after the word
@@ -90,8 +98,6 @@ def words_of(texts: pa.Array) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[0::2], edges[1::2]
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(data * _power_table(_BASE, len(data)), dtype=np.uint64)))
-    hashes = (sums[end] - sums[start]) * _power_table(_INVERSE, len(data) + 1)[start]
-    hashes = mix(hashes + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     first = np.searchsorted(start, at).astype(np.int64)
     doc = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(len(texts), data, doc, start, end, hashes, first, at[1:] - 1)
+    return Words(len(texts), raw, data, sums, doc, start, end, span_hash(sums, start, end), first, at[1:] - 1)
