@@ -190,7 +190,7 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer(definition)
 
 
-def tokenizer_definition(spark: SparkSession, path: str | None = None) -> str:
+def tokenizer_definition(path: str | None = None) -> str:
     """The vocabulary file's text. ``path`` defaults to ``VOCABULARY_FILE`` in the folder TOKENIZER_DIR."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     with open(path, encoding="utf-8") as file:
@@ -224,6 +224,6 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
 def encode_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read_documents(spark, sf_dir).select("doc_id", "text")
-    return encode_texts(docs, tokenizer_definition(spark)).select(
+    return encode_texts(docs, tokenizer_definition()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
