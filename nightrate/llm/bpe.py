@@ -31,7 +31,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Added to the last byte of a word, which has tokens of its own.
 LAST = 256
 NEVER = 1 << 60
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 #: str.split() takes these for spaces, the vocabulary's pattern doesn't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 

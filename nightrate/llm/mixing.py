@@ -18,7 +18,7 @@ from nightrate.llm.tables import read_documents, stored
 LEVELS = ["domain", "lang", "source"]
 UNKNOWN = "unknown"
 #: Equal parts of an epoch's random order; only the part in which a budget ends is put in order.
-PARTS = 4096
+PARTS = 1024
 
 CRAWL = "src0"
 #: Relative weights of siblings; the others weigh 1.
@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], budget_share: float,
 
     place = F.xxhash64(F.lit(seed), "whole", "doc_id")
     placed = rows.join(budgets.drop("tokens", "budget"), LEVELS).withColumn("place", place) \
-        .withColumn("part", F.shiftrightunsigned("place", 52).cast("int"))
+        .withColumn("part", F.pmod("place", F.lit(PARTS)).cast("int"))
     parts = placed.groupBy(*LEVELS, "part", "rest").agg(F.sum("n_tokens").alias("tokens"))
     upto = F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("part"))
     parts = parts.withColumn("upto", upto).select(*LEVELS, "part", (F.col("rest") - F.col("upto") + F.col("tokens")).alias("left"),

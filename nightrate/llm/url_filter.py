@@ -44,8 +44,8 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def _grams(url: Column) -> Column:
-    """Each character of an address and its end, behind the ``ORDER`` characters before it."""
-    text = F.concat(F.lit(START * ORDER), F.lower(F.coalesce(url, F.lit(""))), F.lit(END))
+    """Each character of an address and its end, behind the ``ORDER`` characters before it; all digits are one character."""
+    text = F.concat(F.lit(START * ORDER), F.translate(F.lower(F.coalesce(url, F.lit(""))), "123456789", "0" * 9), F.lit(END))
     return F.transform(F.sequence(F.lit(1), F.length(text) - ORDER), lambda at: F.substring(text, at, F.lit(ORDER + 1)))
 
 
@@ -91,10 +91,10 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFram
         F.count_if(F.col("learn") & (F.col("verdict") == "allow")).alias("accepted"),
         F.count_if(F.col("learn") & (F.col("verdict") == "block")).alias("rejected")), "url-grams")
 
-    means = (rows.select("page_id", "url", F.explode(_grams(F.col("url"))).alias("gram")).join(_log_ratios(counts), "gram")
-             .groupBy("page_id", "url").agg(F.avg("log_ratio").alias("mean")))
-    scored = stored(rows.withColumnRenamed("page_id", "id").withColumnRenamed("url", "address").join(
-        means, (F.col("id") == F.col("page_id")) & F.col("address").eqNullSafe(F.col("url"))).drop("id", "address"), "url-scores")
+    rows = rows.withColumn("address", F.xxhash64("url"))
+    means = (rows.select("page_id", "address", F.explode(_grams(F.col("url"))).alias("gram")).join(_log_ratios(counts), "gram")
+             .groupBy("page_id", "address").agg(F.avg("log_ratio").alias("mean")))
+    scored = stored(rows.drop("url").join(means, ["page_id", "address"]), "url-scores")
     kinds = {r.verdict: r for r in scored.where(~F.col("learn") & verdict.isNotNull()).groupBy(verdict.alias("verdict"))
              .agg(F.avg("mean").alias("mean"), F.coalesce(F.stddev_pop("mean"), F.lit(0.0)).alias("spread")).collect()}
     threshold = 0.0
