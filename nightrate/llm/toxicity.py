@@ -28,6 +28,7 @@ STEMS = (4, 5, 6)
 MAX_TRAINING_DOCS = 12_000
 MAX_FEATURES = 3_000
 MIN_DOCS = 3
+MIN_ODDS_RATIO = 3.0
 OFFENDS = 0.5
 
 
@@ -85,11 +86,12 @@ def _count_features(batches):
 
 def _choose_features(sample: DataFrame) -> np.ndarray:
     """Hashes of the features that speak most clearly for a toxic document."""
-    toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
-    expected = F.col("docs") * F.lit(float(toxic_share))
+    toxic_share = float(sample.agg(F.avg("label")).first()[0] or 0.0)
+    expected = F.col("docs") * F.lit(toxic_share)
     counts = map_batches(sample, _count_features, "feature long, docs long, toxic long") \
         .groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-    best = counts.where((F.col("toxic") >= MIN_DOCS) & (F.col("toxic") > 3 * expected)) \
+    odds = toxic_share / max(1 - toxic_share, 1e-9)
+    best = counts.where((F.col("toxic") >= MIN_DOCS) & (F.col("toxic") > MIN_ODDS_RATIO * odds * (F.col("docs") - F.col("toxic") + 0.5))) \
         .orderBy(((F.col("toxic") - expected) / F.sqrt(expected + 0.5)).desc(), "feature").limit(MAX_FEATURES)
     return np.sort(np.array([row.feature for row in best.select("feature").collect()], np.int64).view(np.uint64))
 
