@@ -77,8 +77,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFram
     Returns page_id, host, path, rule (the longest that fits, or null), verdict
     (the rule's, or else the models') and score (the mean log ratio less the
     threshold). The models learn from four fifths of the addresses that rules
-    decide; the rest calibrates the threshold, which lies between the means of
-    both kinds, nearer to the one that varies less. If only one kind or none is
+    decide; the rest calibrates the threshold, which lies about midway between
+    the means of both kinds, nearer to the one that varies less. If only one kind or none is
     there, the threshold is 0. Null urls count as empty. Rows without a page_id are left
     out; repeated rows are judged each and count each.
     """
@@ -100,7 +100,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFram
     threshold = 0.0
     if len(kinds) == 2:
         allow, block = kinds["allow"], kinds["block"]
-        share = (block.spread + 1e-9) / (allow.spread + block.spread + 2e-9)
+        gap = abs(allow.mean - block.mean) + 1e-9
+        share = (block.spread + gap) / (allow.spread + block.spread + 2 * gap)
         threshold = block.mean + share * (allow.mean - block.mean)
     score = F.col("mean") - threshold
     return scored.select("page_id", "host", "path", F.col("decided.rule").alias("rule"),

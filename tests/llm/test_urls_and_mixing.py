@@ -8,7 +8,7 @@ from rows import SCHEMA, documents, words_of
 def test_rules_decide_first_and_models_the_rest(spark):
     urls = [f"http://a{k}.com/x" for k in range(40)] + [f"http://b{k}.net/es/casino" for k in range(40)]
     urls += ["HTTP://WWW.Example.COM/en/1?q", "http://m.example.com/en/", "http://notexample.com/en/", "http://x.com", "no address", "", None,
-             "http://c.org/es/casino", "http://a7.org/x", "://Host#a://b/"]
+             "http://c.org/es/casino", "http://a7.co/x", "://Host#a://b/"]
     pages = spark.createDataFrame([(k, u, None) for k, u in enumerate(urls)] + [(None, "http://a.com/", None)], "page_id long, url string, host string")
     got = {r.page_id: r for r in filter_urls(pages, RULES).collect()}
     assert len(got) == len(urls)
