@@ -131,16 +131,18 @@ def _tsqr(rows: DataFrame, width: int, fan_in: int = 64) -> np.ndarray:
     def r_factor(batches):
         import numpy
         import pandas
-        blocks = [b.to_numpy(dtype=float) for b in batches if len(b)]
-        if blocks:
-            r = numpy.linalg.qr(numpy.vstack(blocks), mode="r")
+        r = numpy.zeros((0, width))
+        for batch in batches:
+            r = numpy.linalg.qr(numpy.vstack([r, batch.to_numpy(dtype=float)]), mode="r")
+        if len(r):
             yield pandas.DataFrame(r, columns=[f"c{i}" for i in range(width)])
 
     stage = rows.mapInPandas(r_factor, schema)
     n_parts = stage.rdd.getNumPartitions()
     while n_parts > fan_in:
         n_parts = max(1, n_parts // fan_in)
-        stage = stage.coalesce(n_parts).mapInPandas(r_factor, schema)
+        # Only R factors are shuffled; coalescing would shrink the first step to as few tasks.
+        stage = stage.repartition(n_parts).mapInPandas(r_factor, schema)
     stacked = np.asarray(stage.collect(), dtype=float).reshape(-1, width)
     return np.linalg.qr(stacked, mode="r") if len(stacked) else np.zeros((0, width))
 

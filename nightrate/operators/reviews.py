@@ -33,11 +33,11 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
 def review_dates(reviews: DataFrame, as_of: str | None = None) -> DataFrame:
     """Per review: parsed date, days before ``as_of`` and comment length."""
     rd = parse_date("date")
-    return distinct_reviews(reviews).select(
+    return distinct_reviews(reviews.select(
         "id", "listing_id", rd.alias("review_date"),
         days_since(rd, as_of).alias("days_since"),
         text_length("comments").alias("comment_length"),
-    )
+    ))
 
 
 def _per_review(reviews: DataFrame, lexicon: DataFrame | None, as_of: str | None) -> DataFrame:
@@ -106,6 +106,6 @@ def review_features(reviews: DataFrame, lexicon: DataFrame, as_of: str | None =
 
 
 def review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Sentiment of every distinct review."""
-    scored = score_reviews(spread(distinct_reviews(reviews).select("id", "listing_id", "comments")), lexicon)
-    return scored.select("id", "listing_id", "sentiment")
+    """Sentiment of every distinct review; repeats are dropped from the narrow scored rows."""
+    scored = score_reviews(spread(reviews.select("id", "listing_id", "comments")), lexicon)
+    return distinct_reviews(scored.select("id", "listing_id", "sentiment"))

@@ -1,10 +1,11 @@
-"""Listing re-scrapes: reduce the feed to the latest change and merge it into listings.
-
-The stored listings state keeps every listing row with the time and kind of
-the latest change applied to it; a delete only marks the row. A change is
-applied when it is newer than what the row already holds, so merging is
-order-independent and idempotent: the same feed applied twice, or in batches
-in any order, yields the same state. The published table hides deleted rows.
+"""Listing re-scrapes: reduce the feed to the latest change and apply it to the listings.
+
+What is stored between runs is the latest change of every listing in any feed
+so far, those of unknown listings included. Merging a feed keeps the newer
+change, so it is order-independent and idempotent. The published table is the
+listings as they are now with those changes applied: new or corrected listings
+show at once, and a change that came before its listing applies as soon as the
+listing is there.
 """
 
 from __future__ import annotations
@@ -14,51 +15,41 @@ from pyspark.sql import functions as F
 
 UPDATED_COLUMNS = ["price", "availability_30", "availability_365", "number_of_reviews",
                    "host_is_superhost"]
-PUBLISHED_COLUMNS = ["id"] + UPDATED_COLUMNS + ["last_update_at"]
+
+
+CHANGE_COLUMNS = ["listing_id", "scraped_at", "change_type", *UPDATED_COLUMNS]
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The newest change per listing; ``n_updates`` counts distinct scrape times.
 
-    Repeated rows share (listing_id, scraped_at) and are identical, so they
-    count once. ``max_by`` is combined map-side, so a listing with many
+    Repeated rows share (listing_id, scraped_at) and are identical, so they are
+    folded first. Both steps combine before the shuffle, so a listing with many
     re-scrapes does not gather its rows in one task.
     """
-    payload = F.struct("scraped_at", "change_type", *UPDATED_COLUMNS)
-    times = updates.select("listing_id", "scraped_at").distinct() \
-        .groupBy("listing_id").agg(F.count("*").alias("n_updates"))
-    latest = updates.groupBy("listing_id").agg(F.max_by(payload, F.col("scraped_at")).alias("u"))
-    return latest.join(times, "listing_id").select(
-        "listing_id", "u.scraped_at", "u.change_type", *[f"u.{c}" for c in UPDATED_COLUMNS], "n_updates")
+    change = F.struct("change_type", *UPDATED_COLUMNS)
+    once = updates.groupBy("listing_id", "scraped_at").agg(F.first(change).alias("change"))
+    latest = once.groupBy("listing_id").agg(
+        F.max_by(F.struct("scraped_at", "change.*"), F.col("scraped_at")).alias("u"), F.count("*").alias("n_updates"))
+    return latest.select("listing_id", *[f"u.{c}" for c in CHANGE_COLUMNS[1:]], "n_updates")
 
 
-def initial_state(listings: DataFrame) -> DataFrame:
-    """Stored state for a listings table with no change applied yet."""
-    return listings.select("id", *UPDATED_COLUMNS,
-                           F.lit(None).cast("timestamp").alias("last_update_at"),
-                           F.lit(None).cast("string").alias("last_change_type"))
+def merge_changes(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
+    """The latest change per listing of the stored ones and the feed."""
+    feed = feed.select(*CHANGE_COLUMNS)
+    return latest_updates(feed if stored is None else stored.select(*CHANGE_COLUMNS).union(feed)).select(*CHANGE_COLUMNS)
 
 
-def merge_updates(state: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new state, updates whose listing is unknown to the state)."""
-    latest = latest_updates(updates).withColumnRenamed("listing_id", "__uid")
-    joined = state.join(latest, state["id"] == latest["__uid"], "full")
-    known = joined.where(F.col("id").isNotNull())
-    newer = F.col("scraped_at").isNotNull() & (
-        F.col("last_update_at").isNull() | (F.col("scraped_at") > F.col("last_update_at")))
-    cols = [F.col("id")]
-    for c in UPDATED_COLUMNS:
-        cols.append(F.when(newer, latest[c]).otherwise(state[c]).alias(c))
-    cols.append(F.when(newer, F.col("scraped_at")).otherwise(F.col("last_update_at")).alias("last_update_at"))
-    cols.append(F.when(newer, F.col("change_type")).otherwise(F.col("last_change_type"))
-                .alias("last_change_type"))
-    new_state = known.select(*cols)
-    unknown = joined.where(F.col("id").isNull()).select(
-        F.col("__uid").alias("listing_id"), "scraped_at", "change_type")
-    return new_state, unknown
+def unknown_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes whose listing isn't in the listings table."""
+    return changes.join(listings, changes["listing_id"] == listings["id"], "left_anti") \
+        .select("listing_id", "scraped_at", "change_type")
 
 
-def published(state: DataFrame) -> DataFrame:
-    """The listings table as users see it: deleted listings removed."""
-    live = F.col("last_change_type").isNull() | (F.col("last_change_type") != "delete")
-    return state.where(live).select(*PUBLISHED_COLUMNS)
+def published(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The listings with their latest change applied, nulls included; deleted ones are removed."""
+    changed = F.col("listing_id").isNotNull()
+    joined = listings.join(changes, listings["id"] == changes["listing_id"], "left")
+    return joined.where(~changed | (F.col("change_type") != "delete")).select(
+        "id", *[F.when(changed, changes[c]).otherwise(listings[c]).alias(c) for c in UPDATED_COLUMNS],
+        F.col("scraped_at").alias("last_update_at"))

@@ -209,8 +209,7 @@ def polygon_rings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spatial_listing(spark, data_dir) -> tuple[DataFrame, listings.ListingStats]:
-    base = listings.spatial_base(read_table(spark, data_dir, "listings"),
-                                 read_table(spark, data_dir, "neighbourhoods"),
+    base = listings.spatial_base(read_table(spark, data_dir, "listings"), None,
                                  read_table(spark, data_dir, "neighbourhood_shapes"))
     return base, listings.fit_listing_stats(base)
 
@@ -316,10 +315,14 @@ def baseline_pairs(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 
 def calendar_price_baseline_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE and R² of predicting price by calendar median, per split and overall."""
-    pairs = baseline_pairs(spark, data_dir)
-    per_split = evaluation.metrics(pairs, ["split"])
-    overall = evaluation.metrics(pairs.withColumn("split", F.lit("all")), ["split"])
-    return per_split.unionByName(overall)
+    return baseline_metrics(baseline_pairs(spark, data_dir))
+
+
+def baseline_metrics(pairs: DataFrame) -> DataFrame:
+    """One row for each of train, test and all; a split without pairs has n 0 and null metrics."""
+    found = evaluation.metrics(pairs.select(F.explode(F.array("split", F.lit("all"))).alias("split"), "label", "prediction"), ["split"])
+    splits = pairs.sparkSession.createDataFrame([("train",), ("test",), ("all",)], "split string")
+    return splits.join(found, "split", "left").fillna(0, ["n"])
 
 
 def residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:

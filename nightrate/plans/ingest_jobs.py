@@ -79,12 +79,12 @@ class DuplicateKeyError(ValueError):
     pass
 
 
-def checked_dimension(neighbourhoods: DataFrame, max_report: int = 20) -> DataFrame:
+def checked_dimension(neighbourhoods: DataFrame) -> DataFrame:
     """The dimension without null names; raises if a name occurs twice."""
     named = neighbourhoods.where(F.col("neighbourhood").isNotNull()).select(
         "neighbourhood", "neighbourhood_group")
     dups = (named.groupBy("neighbourhood").count().where(F.col("count") > 1)
-            .select("neighbourhood").limit(max_report).collect())
+            .select("neighbourhood").orderBy("neighbourhood").collect())
     if dups:
         names = ", ".join(repr(r["neighbourhood"]) for r in dups)
         raise DuplicateKeyError(f"duplicate neighbourhood names in the dimension: {names}")

@@ -16,29 +16,26 @@ def latest_listing_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.latest_updates(read_table(spark, data_dir, "listing_updates"))
 
 
-def state_table_name(data_dir: str) -> str:
-    """Name of the stored listings state that belongs to the tables in ``data_dir``."""
-    return "listings_state_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def changes_table_name(data_dir: str) -> str:
+    """Name of the stored latest changes that belong to the tables in ``data_dir``."""
+    return "listing_changes_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def merge_into_store(spark: SparkSession, listings: DataFrame, feed: DataFrame, table: str,
                      output_dir: str | None = None) -> DataFrame:
-    """Merge ``feed`` into the stored state ``table`` (created from ``listings`` if absent).
+    """Merge ``feed`` into the stored latest changes and return the published listings.
 
-    Writes the new state as the table's next snapshot and a report of updates
-    naming unknown listings; returns the published listings.
+    Writes the changes as the next snapshot of ``table``, and a report of those
+    naming unknown listings.
     """
-    current = storage.read_latest(spark, table, output_dir)
-    if current is None:
-        current = updates.initial_state(listings)
-    new_state, unknown = updates.merge_updates(current, feed)
-    path = storage.write_snapshot(new_state, table, output_dir)
-    storage.write_snapshot(unknown, f"{table}_unknown_updates", output_dir)
-    return updates.published(spark.read.parquet(path))
+    merged = updates.merge_changes(storage.read_latest(spark, table, output_dir), feed)
+    changes = spark.read.parquet(storage.write_snapshot(merged, table, output_dir))
+    storage.write_snapshot(updates.unknown_changes(listings, changes), f"{table}_unknown", output_dir)
+    return updates.published(listings, changes)
 
 
 def merge_listing_updates_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the re-scrape feed into the stored listings table and publish it."""
     return merge_into_store(spark, read_table(spark, data_dir, "listings"),
                             read_table(spark, data_dir, "listing_updates"),
-                            state_table_name(data_dir), output_dir)
+                            changes_table_name(data_dir), output_dir)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 import shutil
 import tempfile
-import time
 import uuid
 from pathlib import Path
 
@@ -99,8 +98,12 @@ def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     """A fresh, never-before-used folder path for one run's output of ``name``.
 
     Jobs never overwrite or delete earlier output; each run writes a new
-    snapshot folder, named so that the newest sorts last.
+    snapshot folder. Its name begins with the next free version number, so the
+    newest sorts last even when runs follow each other within a moment.
     """
-    base = (root or output_root(spark)).rstrip("/")
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{base}/{name}/run={stamp}-{uuid.uuid4().hex[:12]}"
+    base = f"{(root or output_root(spark)).rstrip('/')}/{name}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [x.getPath().getName() for x in fs.listStatus(path)] if fs.exists(path) else []
+    versions = [int(m[1]) for m in (re.match(r"run=v(\d+)-", x) for x in names) if m]
+    return f"{base}/run=v{max(versions, default=0) + 1:010d}-{uuid.uuid4().hex[:12]}"

@@ -1,6 +1,6 @@
 """Writing result tables as immutable snapshot folders.
 
-Every run writes a fresh ``run=<utc stamp>-<id>`` folder under
+Every run writes a fresh ``run=v<version>-<id>`` folder under
 ``<root>/<table>/`` and never deletes or overwrites older runs, so a failed or
 concurrent run cannot corrupt what readers see. The newest complete snapshot
 (the one whose ``_SUCCESS`` marker exists and whose name sorts last) is the

@@ -11,6 +11,7 @@ from nightrate.functions.columns import (clean_text, flag_to_int, haversine_km,
                                          parse_money, assign_split)
 from nightrate.operators import calendar, evaluation, reviews
 from nightrate.operators.sentiment import score_reviews
+from nightrate.plans import feature_jobs
 
 
 def test_parse_money(spark):
@@ -177,3 +178,9 @@ def test_kde_matches_direct_formula(spark):
     assert np.allclose([r.x for r in curve], xs, rtol=0, atol=1e-9)
     assert np.allclose([r.density for r in curve], dens, rtol=1e-9)
     assert np.allclose([r.count_density for r in curve], dens * n * width, rtol=1e-9)
+
+
+def test_baseline_has_a_row_for_an_empty_split(spark):
+    pairs = spark.createDataFrame([("train", 1.0, 2.0), ("train", 2.0, 2.0)], "split string, label double, prediction double")
+    got = {r.split: r for r in feature_jobs.baseline_metrics(pairs).collect()}
+    assert (got["train"].n, got["all"].n, got["test"].n) == (2, 2, 0) and got["test"].r2 is None and got["test"].mae is None

@@ -79,3 +79,11 @@ def test_forest_predictions_within_label_range(spark):
     assert all(lo - 1e-9 <= p <= hi + 1e-9 for p in preds)
     imp = model.model.featureImportances.toArray()
     assert math.isclose(imp.sum(), 1.0) and (imp >= 0).all()
+
+
+def test_least_squares_over_many_partitions(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((400, 3))
+    tall = spark.createDataFrame([tuple(map(float, row)) for row in x], "c0 double, c1 double, c2 double").repartition(150)
+    r = models._tsqr(tall, 3)
+    assert np.allclose(r.T @ r, x.T @ x)

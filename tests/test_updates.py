@@ -3,6 +3,7 @@
 import datetime as dt
 
 from nightrate.operators import updates
+from nightrate.plans.update_jobs import merge_into_store
 
 # Listings and re-scrapes below are made up for the test.
 LISTINGS = [(1, "$10.00", 1, 10, 5, "t"), (2, "$20.00", 2, 20, 6, "f"), (3, "$30.00", 3, 30, 7, None)]
@@ -14,14 +15,20 @@ def _feed(spark, rows):
               "availability_30 long, availability_365 long, number_of_reviews long, host_is_superhost string")
 
 
-def _state(spark):
-    df = spark.createDataFrame(LISTINGS, "id long, price string, availability_30 long, availability_365 long, "
+def _listings(spark):
+    return spark.createDataFrame(LISTINGS, "id long, price string, availability_30 long, availability_365 long, "
                                          "number_of_reviews long, host_is_superhost string")
-    return updates.initial_state(df)
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in updates.published(df).collect())
+def _merged(spark, *feeds):
+    changes = None
+    for feed in feeds:
+        changes = updates.merge_changes(changes, _feed(spark, feed))
+    return changes
+
+
+def _rows(spark, changes):
+    return sorted((tuple(r) for r in updates.published(_listings(spark), changes).collect()), key=lambda r: r[0])
 
 
 T1, T2, T3 = dt.datetime(2025, 7, 1), dt.datetime(2025, 8, 1), dt.datetime(2025, 9, 1)
@@ -32,20 +39,25 @@ B = [(1, T2, "update", None, 5, 50, 9, None), (2, T2, "update", "$22.00", 2, 22,
 
 
 def test_merge_applies_latest_change(spark):
-    state, unknown = updates.merge_updates(_state(spark), _feed(spark, A + B))
-    got = {r[0]: r for r in _rows(state)}
+    changes = _merged(spark, A + B)
+    got = {r[0]: r for r in _rows(spark, changes)}
     assert set(got) == {1, 3}
     assert got[1][1:] == (None, 5, 50, 9, None, T2)
     assert got[3][1] == "$33.00"
-    assert [r.listing_id for r in unknown.collect()] == [9]
+    assert [r.listing_id for r in updates.unknown_changes(_listings(spark), changes).collect()] == [9]
 
 
 def test_merge_is_idempotent_and_order_free(spark):
-    once, _ = updates.merge_updates(_state(spark), _feed(spark, A + B))
-    twice, _ = updates.merge_updates(once, _feed(spark, A + B))
-    a_then_b, _ = updates.merge_updates(updates.merge_updates(_state(spark), _feed(spark, A))[0], _feed(spark, B))
-    b_then_a, _ = updates.merge_updates(updates.merge_updates(_state(spark), _feed(spark, B))[0], _feed(spark, A))
-    assert _rows(once) == _rows(twice) == _rows(a_then_b) == _rows(b_then_a)
+    once = _rows(spark, _merged(spark, A + B))
+    assert once == _rows(spark, _merged(spark, A + B, A + B)) == _rows(spark, _merged(spark, A, B)) == _rows(spark, _merged(spark, B, A))
+
+
+def test_new_and_corrected_listings_show_after_earlier_merges(spark, scratch_dir):
+    merge = lambda listings, feed: {r.id: r for r in merge_into_store(spark, listings, _feed(spark, feed), "changes", scratch_dir).collect()}
+    assert set(merge(_listings(spark), A)) == {1, 3}
+    later = spark.createDataFrame([(3, "$31.00", 3, 30, 7, None), (4, "$40.00", 4, 40, 1, "t"), (9, "$9.00", 9, 9, 9, "f")], _listings(spark).schema)
+    got = merge(later, A[:1])
+    assert {i: r.price for i, r in got.items()} == {3: "$31.00", 4: "$40.00", 9: "$1.00"}
 
 
 def test_latest_counts_distinct_times(spark):
