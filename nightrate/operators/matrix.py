@@ -45,19 +45,19 @@ def feature_set_numeric(name: str) -> list[str]:
     return LISTING_NUMERIC + list(extra)
 
 
-def all_features(listing_feats: DataFrame, review_feats: DataFrame,
-                 calendar_feats: DataFrame) -> DataFrame:
-    """Listing features with review and calendar features attached, defaults filled."""
-    rv = review_feats.withColumnRenamed("listing_id", "__rv_id")
-    cl = calendar_feats.withColumnRenamed("listing_id", "__cl_id")
-    joined = (listing_feats
-              .join(rv, listing_feats["id"] == rv["__rv_id"], "left")
-              .join(cl, listing_feats["id"] == cl["__cl_id"], "left"))
+def all_features(listing_feats: DataFrame, review_feats: DataFrame | None,
+                 calendar_feats: DataFrame | None) -> DataFrame:
+    """Listing features with the given review and calendar features attached, defaults filled."""
+    joined = listing_feats
     cols = [F.col(c) for c in LISTING_FEATURE_COLUMNS]
-    cols += [F.coalesce(F.col(c), F.lit(REVIEW_DEFAULTS[c])).cast(
-        "long" if c == "review_count" else "int" if c == "days_since_last_review" else "double").alias(c)
-        for c in REVIEW_FEATURE_COLUMNS]
-    cols += [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in CALENDAR_FEATURE_COLUMNS]
+    if review_feats is not None:
+        joined = joined.join(review_feats.withColumnRenamed("listing_id", "__rv_id"), F.col("id") == F.col("__rv_id"), "left")
+        cols += [F.coalesce(F.col(c), F.lit(REVIEW_DEFAULTS[c])).cast(
+            "long" if c == "review_count" else "int" if c == "days_since_last_review" else "double").alias(c)
+            for c in REVIEW_FEATURE_COLUMNS]
+    if calendar_feats is not None:
+        joined = joined.join(calendar_feats.withColumnRenamed("listing_id", "__cl_id"), F.col("id") == F.col("__cl_id"), "left")
+        cols += [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in CALENDAR_FEATURE_COLUMNS]
     return joined.select(*cols)
 
 

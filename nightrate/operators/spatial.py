@@ -58,17 +58,21 @@ def _clean_ring(raw: Column) -> Column:
     return closed
 
 
+def polygons(features: DataFrame) -> DataFrame:
+    """One row per polygon: ``poly`` is its list of raw rings, the outer one first."""
+    polys = F.when(F.col("geom_type") == "Polygon",
+                   F.array(F.from_json("coordinates", f"array<{_RING}>")))\
+        .otherwise(F.from_json("coordinates", f"array<array<{_RING}>>"))
+    return features.select("neighbourhood", "geom_type", F.posexplode(polys).alias("polygon_idx", "poly"))
+
+
 def all_rings(features: DataFrame) -> DataFrame:
     """Every ring of every polygon, holes included, with its position.
 
     Adds ``is_outer`` (ring 0 of its polygon) and keeps ``geom_type``.
     """
-    polys = F.when(F.col("geom_type") == "Polygon",
-                   F.array(F.from_json("coordinates", f"array<{_RING}>")))\
-        .otherwise(F.from_json("coordinates", f"array<array<{_RING}>>"))
-    exploded = (features.select("neighbourhood", "geom_type", F.posexplode(polys).alias("polygon_idx", "poly"))
-                .select("neighbourhood", "geom_type", "polygon_idx",
-                        F.posexplode("poly").alias("ring_idx", "raw")))
+    exploded = polygons(features).select("neighbourhood", "geom_type", "polygon_idx",
+                                         F.posexplode("poly").alias("ring_idx", "raw"))
     return exploded.select(
         "neighbourhood", "geom_type",
         F.col("polygon_idx").cast("int").alias("polygon_idx"),

@@ -147,7 +147,7 @@ def score_new_listings_job(spark: SparkSession, data_dir: str, model_type: str =
 # --- comparisons -------------------------------------------------------------------
 
 def _price_models(spark, data_dir, feature_set) -> DataFrame:
-    build = FeatureBuild(spark, data_dir)
+    build = FeatureBuild(spark, data_dir, BuildSettings(feature_set=feature_set))
     build.assembled(feature_set)
     fits = _parallel(lambda kind: fit_on(build, kind, feature_set), ["gb", "lr", "rf"])
     build.release()

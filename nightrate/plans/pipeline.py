@@ -31,6 +31,8 @@ class BuildSettings:
     test_share: float = 0.2
     output_dir: str | None = None
     write_tables: bool = True
+    #: The largest feature set that will be asked for; tables that only others need aren't read.
+    feature_set: str = "All Features"
 
 
 @dataclass
@@ -39,10 +41,12 @@ class FeatureBuild:
     data_dir: str
     settings: BuildSettings = field(default_factory=BuildSettings)
     listing_stats: ListingStats | None = None
+    #: Tables to use instead of those in ``data_dir``; None stands for a table that there isn't.
+    tables: dict[str, DataFrame | None] = field(default_factory=dict)
     _cache: dict = field(default_factory=dict)
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def table(self, name: str) -> DataFrame | None:
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.data_dir, name)
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         if not self.settings.write_tables:
@@ -75,8 +79,11 @@ class FeatureBuild:
     def wide(self) -> DataFrame:
         """The wide table with its ``split`` column."""
         if "wide" not in self._cache:
-            df = matrix.all_features(self.listing_features(), self.review_features(),
-                                     self.calendar_features())
+            wanted = matrix.feature_set_numeric(self.settings.feature_set)
+            df = matrix.all_features(
+                self.listing_features(),
+                self.review_features() if "review_count" in wanted else None,
+                self.calendar_features() if "median_price" in wanted else None)
             df = matrix.with_split(df, self.settings.seed, self.settings.test_share)
             self._cache["wide"] = self._stored("all_features", df)
         return self._cache["wide"]

@@ -16,7 +16,8 @@ from nightrate.functions.columns import MISSING_TOKENS
 from nightrate.sources.tables import SCHEMAS, typed
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multiline: bool = True,
+                   required: list[str] | None = None) -> DataFrame:
     """Read a scraped CSV as table ``name``: strings by header, then declared types.
 
     Missing-value tokens (``NA``, ``N/A``, …) become null in typed columns;
@@ -33,16 +34,20 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multiline: bool =
             cols.append(v.try_cast(declared[c]).alias(c))
         else:
             cols.append(F.col(c))
-    return typed(raw.select(*cols), name)
+    return typed(raw.select(*cols), name, required)
 
 
 def read_geojson_shapes(spark: SparkSession, path: str) -> DataFrame:
-    """Read a GeoJSON FeatureCollection into the shapes table, in file order."""
+    """Read a GeoJSON FeatureCollection into the shapes table, in file order.
+
+    A file that holds no list of features makes the reading job fail with its path.
+    """
     schema = ("type string, features array<struct<type: string, "
               "properties: struct<neighbourhood: string>, "
               "geometry: struct<type: string, coordinates: string>>>")
     doc = spark.read.schema(schema).option("multiLine", True).json(path)
-    feats = doc.select(F.posexplode("features").alias("feature_idx", "f"))
+    listed = F.coalesce("features", F.raise_error(F.lit(f"no GeoJSON features in {path}")).cast(doc.schema["features"].dataType))
+    feats = doc.select(F.posexplode(listed).alias("feature_idx", "f"))
     return feats.select(
         F.col("feature_idx").cast("long").alias("feature_idx"),
         F.col("f.properties.neighbourhood").alias("neighbourhood"),

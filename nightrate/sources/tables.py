@@ -48,6 +48,17 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
     "sentiment_lexicon": [("word", S), ("polarity", D), ("intensity", D), ("kind", S)],
 }
 
+# Columns without which a table means nothing; other missing columns read as null.
+REQUIRED: dict[str, list[str]] = {
+    "listings": ["id", "price"],
+    "reviews": ["id", "listing_id"],
+    "calendar_days": ["listing_id", "available", "price"],
+    "listing_updates": ["listing_id", "scraped_at", "change_type"],
+    "neighbourhoods": ["neighbourhood", "neighbourhood_group"],
+    "neighbourhood_shapes": ["feature_idx", "neighbourhood", "geom_type", "coordinates"],
+    "sentiment_lexicon": ["word", "polarity", "intensity", "kind"],
+}
+
 
 def _nan_to_null(c: Column, dtype: T.DataType) -> Column:
     # One NaN would turn every mean and deviation into NaN; treat it as missing.
@@ -56,9 +67,15 @@ def _nan_to_null(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
-def typed(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of ``name`` from ``df`` by name, cast."""
+def typed(df: DataFrame, name: str, required: list[str] | None = None) -> DataFrame:
+    """Select the declared columns of ``name`` from ``df`` by name, cast.
+
+    Raises ValueError when a column of ``required`` (by default ``REQUIRED``) is absent.
+    """
     present = set(df.columns)
+    absent = [c for c in (REQUIRED[name] if required is None else required) if c not in present]
+    if absent:
+        raise ValueError(f"{name} has no column {', '.join(absent)}")
     cols = []
     for col_name, dtype in SCHEMAS[name]:
         if col_name in present:
