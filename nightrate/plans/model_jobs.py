@@ -146,10 +146,10 @@ def score_new_listings_job(spark: SparkSession, data_dir: str, model_type: str =
 
 # --- comparisons -------------------------------------------------------------------
 
-def _price_models(spark, data_dir, feature_set) -> DataFrame:
+def _price_models(spark, data_dir, feature_set, boosting=None, forest=None) -> DataFrame:
     build = FeatureBuild(spark, data_dir, BuildSettings(feature_set=feature_set))
     build.assembled(feature_set)
-    fits = _parallel(lambda kind: fit_on(build, kind, feature_set), ["gb", "lr", "rf"])
+    fits = _parallel(lambda kind: fit_on(build, kind, feature_set, boosting, forest), ["gb", "lr", "rf"])
     build.release()
     frames = [evaluation.metrics(f.predictions().withColumn("model", F.lit(f.model.name)),
                                  ["model", "split"]) for f in fits]
@@ -159,19 +159,22 @@ def _price_models(spark, data_dir, feature_set) -> DataFrame:
     return out.select("model", "split", "n", "mae", "rmse", "r2")
 
 
-def price_models_listings_only_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_models_listings_only_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
+                                   forest: ForestSettings | None = None) -> DataFrame:
     """All three models on listing features only: MAE, RMSE, R² per model and split."""
-    return _price_models(spark, data_dir, "Listings Only")
+    return _price_models(spark, data_dir, "Listings Only", boosting, forest)
 
 
-def price_models_with_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_models_with_reviews_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
+                                  forest: ForestSettings | None = None) -> DataFrame:
     """All three models on listing plus review features."""
-    return _price_models(spark, data_dir, "With Reviews")
+    return _price_models(spark, data_dir, "With Reviews", boosting, forest)
 
 
-def price_models_all_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_models_all_features_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
+                                  forest: ForestSettings | None = None) -> DataFrame:
     """All three models on the full wide table."""
-    return _price_models(spark, data_dir, "All Features")
+    return _price_models(spark, data_dir, "All Features", boosting, forest)
 
 
 def _ablation(spark, data_dir, kind, output_dir=None):

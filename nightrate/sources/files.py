@@ -23,7 +23,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multiline: bool =
     Missing-value tokens (``NA``, ``N/A``, …) become null in typed columns;
     text columns keep them, so price parsing can still see them.
     """
-    raw = (spark.read.option("header", True).option("multiLine", multiline)
+    # Spark reads text equal to nullValue as null; a character that no text holds keeps quoted empty text.
+    raw = (spark.read.option("header", True).option("multiLine", multiline).option("nullValue", "\u0000")
            .option("escape", '"').option("quote", '"').option("mode", "PERMISSIVE")
            .csv(path))
     declared = dict(SCHEMAS[name])

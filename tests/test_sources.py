@@ -3,7 +3,9 @@
 import json
 
 from nightrate.plans.ingest_jobs import checked_dimension, geometry_table, validate_listings
+from nightrate.plans.raw_jobs import read_districts
 from nightrate.sources.files import read_csv_table, read_geojson_shapes
+from nightrate.sources.tables import typed
 
 # Made-up listing rows for the test: quoted commas, doubled quotes, a newline,
 # N/A, an id above 2^53, and columns in another order plus an extra one.
@@ -56,3 +58,23 @@ def test_duplicate_dimension_names_fail(spark):
         checked_dimension(dim)
     ok = checked_dimension(dim.where("neighbourhood <> 'a' or neighbourhood is null"))
     assert ok.count() == 1
+
+
+def test_missing_required_column_is_named(spark):
+    import pytest
+    with pytest.raises(ValueError, match="listings has no column price"):
+        typed(spark.range(3), "listings")
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark, scratch_dir):
+    with open(f"{scratch_dir}/reviews.csv", "w") as f:
+        f.write('id,listing_id,comments\n1,1,\n2,1,""\n')
+    rows = read_csv_table(spark, f"{scratch_dir}/reviews.csv", "reviews").collect()
+    assert {r.id: r.comments for r in rows} == {1: None, 2: ""}
+
+
+def test_unusable_district_files(spark, scratch_dir):
+    with open(f"{scratch_dir}/names.csv", "w") as f:
+        f.write("neighbourhood\na\n")
+    assert read_districts(spark, f"{scratch_dir}/names.csv") is None
+    assert read_districts(spark, f"{scratch_dir}/absent.csv") is None
