@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.operators.spatial import _clean_ring, polygons, unique_dimension, usable_features
+from nightrate.operators.spatial import clean_ring, polygons, unique_dimension, usable_features
 
 CELL_DEGREES = 0.05
 
@@ -38,7 +38,7 @@ def locate(points: DataFrame, shapes: DataFrame) -> DataFrame:
     A polygon holds what lies within its first ring and in no later one; points
     on a ring count as held. Of several names the first in code-point order is taken.
     """
-    rings = polygons(usable_features(shapes)).select("neighbourhood", F.transform("poly", _clean_ring).alias("rings"))
+    rings = polygons(usable_features(shapes)).select("neighbourhood", F.transform("poly", clean_ring).alias("rings"))
     outer = F.get("rings", 0)
 
     def span(axis: int) -> Column:

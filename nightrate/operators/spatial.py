@@ -50,7 +50,7 @@ def usable_features(shapes: DataFrame) -> DataFrame:
     return best.select("neighbourhood", "f.feature_idx", "f.geom_type", "f.coordinates")
 
 
-def _clean_ring(raw: Column) -> Column:
+def clean_ring(raw: Column) -> Column:
     """[lon, lat] pairs with extra coordinates dropped, closed if open."""
     xy = F.transform(raw, lambda v: F.array(F.get(v, 0), F.get(v, 1)))
     closed = F.when((F.size(xy) > 0) & (F.get(xy, 0) != F.get(xy, F.size(xy) - 1)),
@@ -77,7 +77,7 @@ def all_rings(features: DataFrame) -> DataFrame:
         "neighbourhood", "geom_type",
         F.col("polygon_idx").cast("int").alias("polygon_idx"),
         F.col("ring_idx").cast("int").alias("ring_idx"),
-        _clean_ring(F.col("raw")).alias("ring"),
+        clean_ring(F.col("raw")).alias("ring"),
         (F.col("ring_idx") == 0).alias("is_outer"),
     )
 
