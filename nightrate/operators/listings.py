@@ -5,19 +5,18 @@ Listings are parsed and cut at the price cap first, so every statistic below
 Then come the distance to the centre, the district lookup, the neighbourhood
 geometry features, median fills and category indicators.
 
-The fitted statistics (a handful of medians, the category levels and the
-listings per neighbourhood name) are computed by aggregations whose results
-are bounded by the number of columns and distinct categories, not by rows;
-they reach the driver as a ``ListingStats`` that can be saved with a model so
-that new listings are scored with the statistics of training.
+The fitted statistics (a handful of medians, each category's first level and
+the listings per neighbourhood name, which stay a table) make a
+``ListingStats`` that can be saved with a model, so that new listings are
+scored with the statistics of training.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.functions.columns import CITY_CENTER, haversine_km, parse_money
@@ -42,8 +41,6 @@ LISTING_FEATURE_COLUMNS = [
     "review_scores_cleanliness", "review_scores_value", "host_is_superhost",
     "host_total_listings_count", "indicators",
 ]
-# Largest number of levels per category, or of neighbourhood names, a fit may keep.
-MAX_LEVELS = 100_000
 
 
 def listing_price_parse(listings: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
@@ -70,18 +67,22 @@ class ListingStats:
     medians: dict[str, float | None] = field(default_factory=dict)
     area_median: float | None = None
     density_median: float | None = None
-    levels: dict[str, list[str]] = field(default_factory=dict)
-    neighbourhood_counts: dict[str, int] = field(default_factory=dict)
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), ensure_ascii=False, sort_keys=True)
+    #: Smallest level of each category column, the one without an indicator.
+    first_levels: dict[str, str | None] = field(default_factory=dict)
+    #: Listings per neighbourhood name: neighbourhood_cleansed, listing_count.
+    neighbourhood_counts: DataFrame | None = None
+
+    def save(self, path: str) -> None:
+        numbers = {k: v for k, v in vars(self).items() if k != "neighbourhood_counts"}
+        counts = self.neighbourhood_counts
+        counts.write.parquet(f"{path}/neighbourhood_counts")
+        counts.sparkSession.createDataFrame([(json.dumps(numbers, ensure_ascii=False),)], "value string") \
+            .coalesce(1).write.text(f"{path}/numbers")
 
     @staticmethod
-    def from_json(text: str) -> "ListingStats":
-        return ListingStats(**json.loads(text))
-
-    def indicator_names(self) -> list[str]:
-        return sorted(f"{c}_{lv}" for c in CATEGORY_COLUMNS for lv in self.levels.get(c, []))
+    def load(spark: SparkSession, path: str) -> "ListingStats":
+        return ListingStats(**json.loads(spark.read.text(f"{path}/numbers").first()["value"]),
+                            neighbourhood_counts=spark.read.parquet(f"{path}/neighbourhood_counts"))
 
 
 def spatial_base(listings: DataFrame, neighbourhoods: DataFrame | None, shapes: DataFrame | None,
@@ -105,71 +106,48 @@ def _raw_density(count_col, area_col):
 
 
 def fit_levels(base: DataFrame) -> dict[str, list[str]]:
-    """Kept levels per category: distinct non-null values in code-point order, minus the first.
-
-    The level count is checked before the sets are gathered, so an unbounded
-    column fails fast instead of filling one task.
-    """
-    counts = base.agg(*[F.count_distinct(c).alias(c) for c in CATEGORY_COLUMNS]).first()
-    for c in CATEGORY_COLUMNS:
-        if counts[c] > MAX_LEVELS:
-            raise ValueError(f"{c} has {counts[c]} levels, more than {MAX_LEVELS}")
-    lv = base.agg(*[F.collect_set(c).alias(c) for c in CATEGORY_COLUMNS]).first()
-    return {c: sorted(lv[c])[1:] for c in CATEGORY_COLUMNS}
+    """Kept levels per category: distinct non-null values in code-point order, minus the first."""
+    values = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("level")) for c in CATEGORY_COLUMNS])
+    rows = base.select(F.inline(values)).where("level is not null").distinct().collect()
+    return {c: sorted(r.level for r in rows if r.c == c)[1:] for c in CATEGORY_COLUMNS}
 
 
 def fit_listing_stats(base: DataFrame) -> ListingStats:
-    """Fit medians, levels and neighbourhood counts on ``spatial_base`` rows.
+    """Fit medians, first levels and neighbourhood counts on ``spatial_base`` rows, in two passes.
 
     The median-filled columns and the per-row areas hold few distinct values
     (counts, scores, one area per neighbourhood), so Spark's exact ``median``,
     whose buffer holds one entry per distinct value, stays small.
     """
-    aggs = [F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in MEDIAN_FILL_COLUMNS]
-    aggs.append(F.median(F.when(F.col("matched"), F.col("area_km2"))).alias("area_median"))
-    row = base.agg(*aggs).first()
-    levels = fit_levels(base)
-    count_rows = spatial.listings_per_neighbourhood(base).limit(MAX_LEVELS + 1).collect()
-    if len(count_rows) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} neighbourhood names")
-    counts = {r["neighbourhood_cleansed"]: int(r["listing_count"]) for r in count_rows}
+    row = base.agg(*[F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in MEDIAN_FILL_COLUMNS],
+                   *[F.min(c).alias(f"first_{c}") for c in CATEGORY_COLUMNS],
+                   F.median(F.when(F.col("matched"), F.col("area_km2"))).alias("area_median")).first()
     stats = ListingStats(
         medians={c: row[f"m_{c}"] for c in MEDIAN_FILL_COLUMNS},
-        area_median=row["area_median"], levels=levels, neighbourhood_counts=counts)
-    with_area = _with_counts_and_area(base, stats)
-    stats.density_median = with_area.agg(
-        F.median(_raw_density(F.col("listing_count"), F.col("neighborhood_area_km2")))).first()[0]
+        area_median=row["area_median"], first_levels={c: row[f"first_{c}"] for c in CATEGORY_COLUMNS},
+        neighbourhood_counts=spatial.listings_per_neighbourhood(base))
+    # All listings of a neighbourhood have one density, so it counts as often as there are listings.
+    names = base.groupBy("neighbourhood_cleansed", "matched", "area_km2").agg(F.count("*").alias("listing_count"))
+    stats.density_median = names.agg(F.percentile(
+        _raw_density(F.col("listing_count"), _area(stats)), 0.5, F.col("listing_count"))).first()[0]
     return stats
 
 
-def _counts_frame(spark, stats: ListingStats) -> DataFrame:
-    rows = sorted(stats.neighbourhood_counts.items())
-    return spark.createDataFrame(rows, "__count_name string, listing_count long")
-
-
-def _with_counts_and_area(base: DataFrame, stats: ListingStats) -> DataFrame:
-    counts = F.broadcast(_counts_frame(base.sparkSession, stats))
-    joined = base.join(counts, base["neighbourhood_cleansed"] == counts["__count_name"], "left") \
-        .drop("__count_name")
-    area = F.when(F.col("matched"), F.col("area_km2")).otherwise(F.lit(stats.area_median).cast("double"))
-    return joined.withColumn("neighborhood_area_km2", area)
+def _area(stats: ListingStats) -> Column:
+    return F.when(F.col("matched"), F.col("area_km2")).otherwise(F.lit(stats.area_median).cast("double"))
 
 
-def indicators_column(stats: ListingStats):
-    """Ascending array of '<column>_<level>' names true for the row."""
-    parts = []
-    for c in CATEGORY_COLUMNS:
-        kept_levels = stats.levels.get(c, [])
-        if kept_levels:
-            parts.append(F.when(F.col(c).isin(kept_levels), F.concat(F.lit(f"{c}_"), F.col(c))))
-    if not parts:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.filter(F.array(*parts), lambda x: x.isNotNull()))
+def indicators_column(stats: ListingStats) -> Column:
+    """Ascending array of '<column>_<level>' names, one for each value but the column's first level."""
+    names = [F.when(F.col(c) != F.lit(stats.first_levels.get(c)), F.concat(F.lit(f"{c}_"), F.col(c)))
+             for c in CATEGORY_COLUMNS]
+    return F.array_sort(F.array_compact(F.array(*names)))
 
 
 def apply_listing_stats(base: DataFrame, stats: ListingStats) -> DataFrame:
     """The listing feature table from ``spatial_base`` rows and fitted statistics."""
-    df = _with_counts_and_area(base, stats)
+    df = (base.join(stats.neighbourhood_counts, "neighbourhood_cleansed", "left")
+          .withColumn("neighborhood_area_km2", _area(stats)))
     raw_density = _raw_density(F.col("listing_count"), F.col("neighborhood_area_km2"))
     cols = {
         "id": F.col("id"),

@@ -9,9 +9,9 @@ The design matrix standardises every numeric feature with the mean and
 population deviation of training rows, fills remaining gaps with the median
 of the scaled feature over training rows, and appends the 0/1 category
 indicators unscaled. The fitted numbers live in a ``MatrixPrep`` that is saved
-with a model, so scoring never looks at statistics of the scored rows. The
-matrix is kept as one MLlib vector per listing; the long (id, feature, value)
-form is an explode of that vector.
+with a model, so scoring never looks at statistics of the scored rows, and a
+category level that wasn't there in training sets no indicator. The matrix is
+kept as one MLlib vector per listing, in which absent levels take no room.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,27 +99,36 @@ class MatrixPrep:
         med = self.medians.get(c)
         return F.coalesce(self.scaled(c), F.lit(med).cast("double"))
 
+    def _with_indicators(self, df: DataFrame) -> DataFrame:
+        """Add the sparse 0/1 vector ``present`` of the fitted indicators; others set nothing."""
+        names = self.indicators or [""]
+        return CountVectorizerModel.from_vocabulary(
+            names, inputCol="indicators", outputCol="present", binary=True).transform(df)
+
     def transform(self, df: DataFrame, keep: tuple[str, ...] = ("id", "split", "label")) -> DataFrame:
-        """Rows with ``features`` (dense vector in ``feature_names`` order)."""
-        values = [F.coalesce(self.filled(c), F.lit(0.0)) for c in self.numeric]
-        values += [F.array_contains(F.col("indicators"), name).cast("double") for name in self.indicators]
-        vec = array_to_vector(F.array(*values)) if values else array_to_vector(F.array().cast("array<double>"))
+        """Rows with ``features`` (vector in ``feature_names`` order, sparse where that is shorter)."""
         base = df.withColumn("label", F.col("price")) if "label" in keep and "label" not in df.columns else df
-        return base.select(*[c for c in keep if c in base.columns], vec.alias("features"))
+        values = [f"value_{c}" for c in self.numeric]
+        rows = self._with_indicators(base).select(
+            *[c for c in keep if c in base.columns], "present",
+            *[F.coalesce(self.filled(c), F.lit(0.0)).alias(v) for c, v in zip(self.numeric, values)])
+        inputs = values + (["present"] if self.indicators else [])
+        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).drop("present", *values)
 
     def long_form(self, df: DataFrame) -> DataFrame:
         """(id, split, label, feature, value) rows; gaps that survive the fill stay null."""
-        values = [self.filled(c) for c in self.numeric]
-        values += [F.array_contains(F.col("indicators"), name).cast("double") for name in self.indicators]
-        names = F.array(*[F.lit(n) for n in self.feature_names])
-        pairs = F.arrays_zip(names.alias("feature"), F.array(*values).alias("value"))
+        values = F.array(*[self.filled(c) for c in self.numeric])
+        if self.indicators:
+            df = self._with_indicators(df)
+            values = F.concat(values, vector_to_array("present"))
+        pairs = F.arrays_zip(F.lit(self.feature_names).alias("feature"), values.alias("value"))
         return df.select("id", "split", F.col("price").alias("label"),
                          F.explode(pairs).alias("p")).select("id", "split", "label", "p.feature", "p.value")
 
 
 def fit_matrix_prep(wide: DataFrame, numeric: list[str], indicators: list[str],
-                    fit_rows: str = "train") -> MatrixPrep:
-    """Fit means, population deviations and scaled medians on the chosen rows."""
+                    fit_rows: str = "train", fills: bool = True) -> MatrixPrep:
+    """Fit means, population deviations and, for ``fills``, scaled medians on the chosen rows."""
     rows = wide.where(F.col("split") == fit_rows) if fit_rows != "all" else wide
     aggs = []
     for c in numeric:
@@ -128,5 +138,6 @@ def fit_matrix_prep(wide: DataFrame, numeric: list[str], indicators: list[str],
     prep = MatrixPrep(numeric=list(numeric), indicators=list(indicators),
                       means={c: r[f"mean_{c}"] for c in numeric},
                       stds={c: r[f"std_{c}"] for c in numeric})
-    prep.medians = exact_medians(rows, {c: prep.scaled(c) for c in numeric})
+    if fills:
+        prep.medians = exact_medians(rows, {c: prep.scaled(c) for c in numeric})
     return prep

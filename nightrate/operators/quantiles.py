@@ -1,4 +1,4 @@
-"""Exact quantiles of large columns without gathering a column in one task.
+"""Exact quantiles of large columns without gathering a column in one task or on the driver.
 
 The quantile at probability q over n values is the linearly interpolated
 value at 0-based position q·(n−1) of the sorted values (for q = 0.5 the middle
@@ -6,16 +6,12 @@ value, or the mean of the two middle values), as Spark's ``percentile`` and
 ``median`` define it. Those aggregates hold every distinct value of a group in
 one buffer, which does not scale for continuous columns over a whole table.
 
-Here the selection takes two distributed passes:
-
-1. ``count`` and ``percentile_approx`` per key give n and a value bracket
-   [a, b] that surely contains the wanted positions (the sketch's rank error
-   is at most n/accuracy; the bracket is a few times wider).
-2. One aggregation counts the values below a, the occurrences of each
-   distinct value inside [a, b], and the nearest values just outside; only
-   those few rows reach the driver, which walks them to the exact positions.
-   If a bracket ever misses by more than one position (the sketch's guarantee
-   rules this out, but it is cheap to guard), it is widened and pass 2 repeated.
+Here each wanted position is kept between two values, and every distributed
+pass narrows them: approximate quantiles on an even grid show between which
+grid values the position lies, which leaves well under a hundredth of the rows.
+Once a bracket surely holds no more than ``max_values`` rows, they are fetched and
+sorted. Three passes do for a billion rows, and what reaches the driver does not
+grow with them.
 """
 
 from __future__ import annotations
@@ -25,118 +21,71 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
+STEPS = 1_000
+MAX_VALUES = 10_000
 
 
-def _positions(n: int, q: float) -> tuple[int, int, float]:
-    pos = q * (n - 1)
-    lo = int(math.floor(pos))
-    return lo, min(lo + 1, n - 1), pos - lo
+def _grid(x, steps: int):
+    """Smallest value, approximate quantiles at 1/steps, 2/steps …, and the largest value."""
+    inner = F.percentile_approx(x, [i / steps for i in range(1, steps)], 10 * steps)
+    return F.concat(F.array(F.min(x)), inner, F.array(F.max(x)))
 
 
-def exact_quantiles(long: DataFrame, probs: list[float], accuracy: int = ACCURACY) -> dict:
-    """``{(key, q): value}`` over a (key, x) DataFrame; null x ignored; None for no values."""
-    data = long.select("key", F.col("x").cast("double").alias("x")).where(F.col("x").isNotNull())
-    spark = data.sparkSession
-    delta = 3.0 / accuracy
-    bracket_probs = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    stats = data.groupBy("key").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("x", bracket_probs, accuracy).alias("b")).collect()
-    result: dict = {}
-    pending = []
-    for row in stats:
-        approx = dict(zip(bracket_probs, row["b"]))
-        for q in probs:
-            a = approx[min(1.0, max(0.0, q - delta))]
-            b = approx[min(1.0, max(0.0, q + delta))]
-            pending.append((row["key"], q, row["n"], a, b))
-    keys_seen = {row["key"] for row in stats}
-    widen = 1.0
-    while pending:
-        key_type = data.schema["key"].dataType.simpleString()
-        windows = spark.createDataFrame(
-            [(i, k, a, b) for i, (k, q, n, a, b) in enumerate(pending)],
-            f"wid int, key {key_type}, a double, b double")
-        tagged = data.join(F.broadcast(windows), "key")
-        side = F.when(F.col("x") < F.col("a"), F.lit(-1)).when(F.col("x") > F.col("b"), F.lit(1)) \
-            .otherwise(F.lit(0))
-        counts = (tagged.select("wid", side.alias("side"), F.when(side == 0, F.col("x")).alias("v"), "x")
-                  .groupBy("wid", "side", "v")
-                  .agg(F.count("*").alias("c"), F.max("x").alias("mx"), F.min("x").alias("mn")).collect())
-        by_window: dict[int, dict] = {}
-        for r in counts:
-            w = by_window.setdefault(r["wid"], {"below": 0, "prev": None, "next": None, "inside": []})
-            if r["side"] < 0:
-                w["below"], w["prev"] = r["c"], r["mx"]
-            elif r["side"] > 0:
-                w["next"] = r["mn"]
-            else:
-                w["inside"].append((r["v"], r["c"]))
-        retry = []
-        for i, (k, q, n, a, b) in enumerate(pending):
-            w = by_window.get(i, {"below": 0, "prev": None, "next": None, "inside": []})
-            lo_pos, hi_pos, frac = _positions(n, q)
-            found = _pick(sorted(w["inside"]), w["below"], w["prev"], w["next"], lo_pos, hi_pos)
-            if found is None:
-                retry.append((k, q, n, a, b))
-            else:
-                v_lo, v_hi = found
-                result[(k, q)] = v_lo + frac * (v_hi - v_lo) if frac else v_lo
-        if retry:
-            widen *= 8
-            ext = _widened(data, retry, widen * delta, accuracy)
-            pending = ext
-        else:
-            pending = []
-    for k in keys_seen:
-        for q in probs:
-            result.setdefault((k, q), None)
-    return result
+def _bracket(grid: list[float], rank: int, n: int) -> tuple[float, float, int]:
+    """Grid values around the 0-based ``rank`` of n values, and the most rows that lie between them.
 
-
-def _pick(inside, below, prev, nxt, lo_pos, hi_pos):
-    """Values at the two positions, or None when the window and its neighbours miss them.
-
-    ``prev`` is the largest value below the window and ``nxt`` the smallest
-    above it, so positions one step outside the window are resolved too.
+    Grid values are off by at most a tenth of a step, so one step and one rank to spare are enough.
     """
-    ordered = ([(prev, 1)] if prev is not None else []) + list(inside) + ([(nxt, 1)] if nxt is not None else [])
-    seen = below - (1 if prev is not None else 0)
-    if seen > lo_pos:
-        return None
-    v_lo = v_hi = None
-    for v, c in ordered:
-        if v_lo is None and lo_pos < seen + c:
-            v_lo = v
-        if hi_pos < seen + c:
-            v_hi = v
-            break
-        seen += c
-    if v_lo is None or v_hi is None:
-        return None
-    return v_lo, v_hi
+    steps = len(grid) - 1
+    low = max(0, (rank - 1) * steps // n - 1)
+    high = min(steps, math.ceil((rank + 2) * steps / n) + 1)
+    return grid[low], grid[high], (high - low + 1) * n // steps + 2
 
 
-def _widened(data: DataFrame, retry, delta: float, accuracy: int):
-    """Wider brackets for the keys whose window missed (the full range at the limit)."""
-    out = []
-    for k, q, n, a, b in retry:
-        lo_q, hi_q = max(0.0, q - delta), min(1.0, q + delta)
-        row = (data.where(F.col("key") == F.lit(k))
-               .agg(F.percentile_approx("x", [lo_q, hi_q], accuracy).alias("b"),
-                    F.min("x").alias("mn"), F.max("x").alias("mx")).first())
-        a2, b2 = (row["mn"], row["mx"]) if delta >= 1 else (row["b"][0], row["b"][1])
-        out.append((k, q, n, a2, b2))
-    return out
+def exact_quantiles(long: DataFrame, probs: list[float], steps: int = STEPS, max_values: int = MAX_VALUES) -> dict:
+    """``{(key, q): value}`` over a (key, x) DataFrame; null x ignored; None for keys without values."""
+    data = long.select("key", F.col("x").cast("double").alias("x")).where(F.col("x").isNotNull())
+    key_type = data.schema["key"].dataType.simpleString()
+    sizes, found, wanted = {}, {}, []
+    for row in data.groupBy("key").agg(F.count("*").alias("n"), _grid(F.col("x"), steps).alias("grid")).collect():
+        sizes[row.key] = row.n
+        ranks = {r for q in probs for r in (math.floor(q * (row.n - 1)), math.ceil(q * (row.n - 1)))}
+        wanted += [(row.key, rank, *_bracket(row.grid, rank, row.n)) for rank in sorted(ranks)]
+    while wanted:
+        brackets = data.sparkSession.createDataFrame(
+            [(i, key, a, b, rows <= max_values) for i, (key, _, a, b, rows) in enumerate(wanted)],
+            f"i int, key {key_type}, a double, b double, few boolean")
+        inside = (F.col("x") > F.col("a")) & (F.col("x") < F.col("b"))
+        passed = data.join(F.broadcast(brackets), "key").groupBy("i").agg(
+            F.count_if(F.col("x") <= F.col("a")).alias("up_to_a"), F.count_if(inside).alias("n"),
+            F.collect_list(F.when(inside & F.col("few"), F.col("x"))).alias("values"),
+            _grid(F.when(inside & ~F.col("few"), F.col("x")), steps).alias("grid")).collect()
+        narrower = []
+        for row in passed:
+            key, rank, a, b, rows = wanted[row.i]
+            within = rank - row.up_to_a
+            if within < 0 or within >= row.n:
+                found[key, rank] = a if within < 0 else b
+            elif rows <= max_values:
+                found[key, rank] = sorted(row["values"])[within]
+            else:
+                narrower.append((key, rank, *_bracket(row.grid, within, row.n)))
+        wanted = narrower
+    result = {}
+    for key, n in sizes.items():
+        for q in probs:
+            position = q * (n - 1)
+            low, high = found[key, math.floor(position)], found[key, math.ceil(position)]
+            result[key, q] = low + (position - math.floor(position)) * (high - low)
+    return result
 
 
-def exact_medians(df: DataFrame, columns: dict[str, object], accuracy: int = ACCURACY) -> dict[str, float | None]:
-    """Exact median of each named column expression over ``df``'s rows."""
+def exact_medians(df: DataFrame, columns: dict[str, object]) -> dict[str, float | None]:
+    """Exact median of each named column expression over ``df``'s rows; None without values."""
     if not columns:
         return {}
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("key"), expr.cast("double").alias("x"))
         for name, expr in columns.items()])).alias("s")).select("s.key", "s.x")
-    got = exact_quantiles(stacked, [0.5], accuracy)
+    got = exact_quantiles(stacked, [0.5])
     return {name: got.get((name, 0.5)) for name in columns}

@@ -245,19 +245,17 @@ def one_hot_encoding_job(spark: SparkSession, data_dir: str, output_dir: str | N
     storage.write_snapshot(spark.createDataFrame(
         [(c, i + 1, lv) for c in listings.CATEGORY_COLUMNS for i, lv in enumerate(levels[c])],
         "column_name string, position int, level string"), "category_levels", output_dir)
-    parts = [F.struct(F.lit(f"{c}_{level}").alias("feature"),
-                      F.coalesce(F.col(c) == F.lit(level), F.lit(False)).alias("value"))
-             for c in listings.CATEGORY_COLUMNS for level in levels[c]]
-    if not parts:
-        return spark.createDataFrame([], "id long, feature string, value boolean")
-    return kept.select("id", F.explode(F.array(*parts)).alias("p")).select("id", "p.feature", "p.value")
+    flags = [F.transform(F.lit(levels[c]).cast("array<string>"), lambda level, c=c: F.struct(
+        F.concat(F.lit(f"{c}_"), level).alias("feature"), F.coalesce(F.col(c) == level, F.lit(False)).alias("value")))
+        for c in listings.CATEGORY_COLUMNS]
+    return kept.select("id", F.inline(F.concat(*flags)))
 
 
 def standard_scaling_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every numeric wide-table feature standardised over all rows, long form; statistics written."""
     build = FeatureBuild(spark, data_dir, BuildSettings(output_dir=output_dir))
     wide = build.wide()
-    prep = matrix.fit_matrix_prep(wide, matrix.WIDE_NUMERIC, [], fit_rows="all")
+    prep = matrix.fit_matrix_prep(wide, matrix.WIDE_NUMERIC, [], fit_rows="all", fills=False)
     storage.write_snapshot(spark.createDataFrame(
         [(c, prep.means[c], prep.stds[c]) for c in prep.numeric],
         "feature string, mean double, std double"), "scaling_statistics", output_dir)

@@ -86,11 +86,11 @@ def save_bundle(spark: SparkSession, fitted: FittedSet, build: FeatureBuild,
     path = new_run_dir(spark, f"models/{fitted.model.name}", output_dir)
     fitted.model.save(spark, f"{path}/model")
     meta = {"feature_set": fitted.feature_set,
-            "listing_stats": build.listing_stats.to_json(),
             "prep": build.prep(fitted.feature_set).to_json(),
             "settings": {"cap": build.settings.cap, "center": list(build.settings.center),
                          "as_of": build.settings.as_of, "seed": build.settings.seed,
                          "test_share": build.settings.test_share}}
+    build.listing_stats.save(f"{path}/listing_stats")
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/preprocessing")
     return path
 
@@ -98,7 +98,7 @@ def save_bundle(spark: SparkSession, fitted: FittedSet, build: FeatureBuild,
 def load_bundle(spark: SparkSession, path: str):
     meta = json.loads(spark.read.text(f"{path}/preprocessing").first()["value"])
     model = PriceModel.load(spark, f"{path}/model")
-    return model, ListingStats.from_json(meta["listing_stats"]), MatrixPrep.from_json(meta["prep"]), meta
+    return model, ListingStats.load(spark, f"{path}/listing_stats"), MatrixPrep.from_json(meta["prep"]), meta
 
 
 def predict_and_save(spark: SparkSession, data_dir: str, model_type: str = "gb",
@@ -177,11 +177,11 @@ def price_models_all_features_job(spark: SparkSession, data_dir: str, boosting:
     return _price_models(spark, data_dir, "All Features", boosting, forest)
 
 
-def _ablation(spark, data_dir, kind, output_dir=None):
+def _ablation(spark, data_dir, kind, output_dir=None, boosting=None, forest=None):
     build = FeatureBuild(spark, data_dir, BuildSettings(output_dir=output_dir))
     for fs in matrix.FEATURE_SETS:
         build.assembled(fs)
-    fits = _parallel(lambda fs: fit_on(build, kind, fs), matrix.FEATURE_SETS)
+    fits = _parallel(lambda fs: fit_on(build, kind, fs, boosting, forest), matrix.FEATURE_SETS)
     rows = []
     for order, f in enumerate(fits, start=1):
         for r in evaluation.metrics(f.predictions(), ["split"]).collect():
@@ -192,29 +192,31 @@ def _ablation(spark, data_dir, kind, output_dir=None):
     best = evaluation.best_feature_set(result, model_name)
     best_set = best.first()["feature_set"]
     best_fit = fits[matrix.FEATURE_SETS.index(best_set)]
-    build.release()
     return build, fits, result, best, best_fit
 
 
-def ablation_gradient_boosting_job(spark: SparkSession, data_dir: str,
-                                   output_dir: str | None = None) -> DataFrame:
+def ablation_gradient_boosting_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                                   boosting: BoostingSettings | None = None) -> DataFrame:
     """Boosting on each feature set: train/test MAE; curves, best set, importances written."""
-    build, fits, result, best, best_fit = _ablation(spark, data_dir, "gb", output_dir)
+    build, fits, result, best, best_fit = _ablation(spark, data_dir, "gb", output_dir, boosting=boosting)
     storage.write_snapshot(_staged_frame(spark, fits), "ablation_gradient_boosting_staged_mae", output_dir)
     storage.write_snapshot(best, "ablation_gradient_boosting_best_set", output_dir)
     storage.write_snapshot(evaluation.rank_features(models.importances(best_fit.model, best_fit.names),
                                                     20, False, "importance", spark),
                            "ablation_gradient_boosting_importances", output_dir)
+    build.release()
     return result
 
 
-def ablation_random_forest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ablation_random_forest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                               forest: ForestSettings | None = None) -> DataFrame:
     """Forest on each feature set: train/test MAE; best set and importances written."""
-    build, fits, result, best, best_fit = _ablation(spark, data_dir, "rf", output_dir)
+    build, fits, result, best, best_fit = _ablation(spark, data_dir, "rf", output_dir, forest=forest)
     storage.write_snapshot(best, "ablation_random_forest_best_set", output_dir)
     storage.write_snapshot(evaluation.rank_features(models.importances(best_fit.model, best_fit.names),
                                                     20, False, "importance", spark),
                            "ablation_random_forest_importances", output_dir)
+    build.release()
     return result
 
 
@@ -226,13 +228,15 @@ def ablation_linear_job(spark: SparkSession, data_dir: str, output_dir: str | No
     storage.write_snapshot(evaluation.rank_features(models.coefficients(ridge, best_fit.names), 20, True,
                                                     "coefficient", spark),
                            "ablation_linear_coefficients", output_dir)
+    build.release()
     return result
 
 
 def best_feature_set_job(spark: SparkSession, data_dir: str, model: str = "linear_regression") -> DataFrame:
     """The feature set with the lowest test MAE for the chosen model family."""
     kind = KIND_OF.get(model, models.model_kind(model))
-    _, _, _, best, _ = _ablation(spark, data_dir, kind)
+    build, _, _, best, _ = _ablation(spark, data_dir, kind)
+    build.release()
     return best
 
 
@@ -261,10 +265,13 @@ RIDGE_FOR_RANKING = 1e-3
 
 
 def top_importances_job(spark: SparkSession, data_dir: str, model: str = "random_forest",
-                        k: int = 20) -> DataFrame:
+                        k: int = 20, boosting: BoostingSettings | None = None,
+                        forest: ForestSettings | None = None) -> DataFrame:
     """The k most important features of the fitted tree model."""
     kind = "gb" if model in ("gb", "gradient_boosting") else "rf"
-    fitted = fit_on(FeatureBuild(spark, data_dir), kind)
+    build = FeatureBuild(spark, data_dir)
+    fitted = fit_on(build, kind, boosting=boosting, forest=forest)
+    build.release()
     return evaluation.rank_features(models.importances(fitted.model, fitted.names), k, False,
                                     "importance", spark)
 
@@ -274,15 +281,17 @@ def top_coefficients_job(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     build = FeatureBuild(spark, data_dir)
     asm = build.assembled()
     ridge = models.fit_linear(training_rows(asm), reg_param=RIDGE_FOR_RANKING)
+    build.release()
     return evaluation.rank_features(models.coefficients(ridge, build.prep().feature_names), k, True,
                                     "coefficient", spark)
 
 
-def model_diagnostics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_diagnostics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                          boosting: BoostingSettings | None = None, forest: ForestSettings | None = None) -> DataFrame:
     """Calibration line and residual spread of the three models; error curves written."""
     build = FeatureBuild(spark, data_dir, BuildSettings(output_dir=output_dir))
     build.assembled()
-    fits = _parallel(lambda kind: fit_on(build, kind), ["gb", "lr", "rf"])
+    fits = _parallel(lambda kind: fit_on(build, kind, boosting=boosting, forest=forest), ["gb", "lr", "rf"])
     preds = None
     for f in fits:
         p = f.predictions().withColumn("model", F.lit(f.model.name))

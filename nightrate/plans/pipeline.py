@@ -89,9 +89,10 @@ class FeatureBuild:
         return self._cache["wide"]
 
     def indicators(self) -> list[str]:
+        """Names of the category indicators, which set the width of the models."""
         if "indicators" not in self._cache:
-            self.listing_features()
-            self._cache["indicators"] = self.listing_stats.indicator_names()
+            names = self.listing_features().select(F.explode("indicators").alias("name")).distinct()
+            self._cache["indicators"] = sorted(r.name for r in names.collect())
         return self._cache["indicators"]
 
     def prep(self, feature_set: str = "All Features", fit_rows: str = "train") -> MatrixPrep:

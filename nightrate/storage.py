@@ -37,18 +37,20 @@ def write_snapshot(df: DataFrame, name: str, root: str | None = None,
     return path
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Completely written table folders in ``path``, by name."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(f.toString() for f in folders
+                  if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
 def latest_snapshot(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     """Folder of the newest complete snapshot of ``name``, or None."""
-    fs, hpath = _fs_and_path(spark, table_dir(spark, name, root))
-    if not fs.exists(hpath):
-        return None
-    runs = []
-    for status in fs.listStatus(hpath):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith("run="):
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                runs.append(child.toString())
-    return max(runs, key=lambda p: p.rsplit("/", 1)[-1]) if runs else None
+    runs = [f for f in complete_folders(spark, table_dir(spark, name, root)) if f.rsplit("/", 1)[-1].startswith("run=")]
+    return runs[-1] if runs else None
 
 
 def read_latest(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:

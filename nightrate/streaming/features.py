@@ -1,19 +1,18 @@
 """Continuously maintained feature tables over arriving reviews and calendar rows.
 
-* Review features: review ids are deduplicated in streaming state (a review
-  delivered twice counts once, in one micro-batch or across several), then
-  per-listing sums (count, comment length, latest date, sentiment) are kept in
-  aggregation state. Lateness never drops a row: no feature is windowed in
-  time, so there is no watermark.
+* Reviews: review ids are deduplicated in streaming state (a review delivered
+  twice counts once, in one micro-batch or across several). Each micro-batch is
+  scored as in the batch job, whatever the size of the lexicon. The sentiment
+  table keeps the scores; the feature table keeps sums per listing (count,
+  comment length, latest date, sentiment). Lateness never drops a row: no
+  feature is windowed in time, so there is no watermark.
 * Calendar features: every row counts; mean, exact median (value → count
   state per listing), sample deviation and availability are aggregation state.
-* Review sentiment: deduplicated reviews are scored row by row and appended
-  through the file sink, whose commit log makes the output exactly-once.
 
-The two feature streams run in update mode: each micro-batch's changed rows
-go to a new folder ``changes/b<batch id>-<uuid>`` through ``foreachBatch``;
-nothing is ever overwritten. Reading the table keeps, per key, the row of the
-highest batch id (a replayed batch after a restart rewrites identical rows).
+Each micro-batch writes its rows to a new folder ``changes/<batch id>-…``;
+nothing is ever overwritten. Readers take one complete folder per batch, so a
+batch replayed after a restart counts once. The feature tables are merged into
+one folder every ``MERGE_EVERY`` batches, from which readers then start.
 Progress and state live in the checkpoint, so a stopped job restarts where it
 left off without losing or double counting rows.
 """
@@ -22,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nightrate import storage
 from nightrate.functions.columns import DEFAULT_AS_OF, days_since, flag_to_int, parse_date, parse_money
 from nightrate.operators.calendar import CALENDAR_FEATURE_COLUMNS
-from nightrate.operators.sentiment import inline_lexicon, sentiment_of
+from nightrate.operators.sentiment import score_reviews
 from nightrate.session import shared_dir
 from nightrate.sources.tables import read_stream, read_table
 
@@ -39,56 +39,71 @@ def _suffix(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def _changes_sink(table_dir: str):
+# Batches after which the rows so far are merged into one folder.
+MERGE_EVERY = 50
+
+
+def _changes(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """Rows of all batches (below ``before``), beginning with the newest merged folder."""
+    folders = {}
+    for folder in storage.complete_folders(spark, f"{table_dir}/changes"):
+        batch, kind, _ = folder.rsplit("/", 1)[-1].split("-")
+        if before is None or int(batch) < before:
+            folders[int(batch)] = (kind, folder)
+    start = max((batch for batch, (kind, _) in folders.items() if kind == "merged"), default=0)
+    paths = [folder for batch, (_, folder) in sorted(folders.items()) if batch >= start]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _start(rows: DataFrame, mode: str, table_dir: str, checkpoint: str, available_now: bool,
+           prepare: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame] | None) -> StreamingQuery:
+    """Write ``prepare`` of each micro-batch; ``merge`` turns rows of several batches into one row per key."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{table_dir}/changes/b{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
-    return write
+        batch.persist()
+        new, kind = prepare(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), "batch"
+        if merge and batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            earlier = _changes(batch.sparkSession, table_dir, batch_id)
+            new, kind = merge(new if earlier is None else earlier.unionByName(new)), "merged"
+        new.write.parquet(f"{table_dir}/changes/{batch_id:012d}-{kind}-{uuid.uuid4().hex[:12]}")
+        batch.unpersist()
 
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def read_updatable(spark: SparkSession, table_dir: str, key: str) -> DataFrame | None:
-    """Current rows of an update-mode table: per key, the row of the newest batch."""
-    if not storage.path_exists(spark, f"{table_dir}/changes"):
-        return None
-    changes = spark.read.parquet(f"{table_dir}/changes/b*")
-    values = [c for c in changes.columns if c not in (key, "batch_id")]
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in values])
 
+def _newest(changes: DataFrame) -> DataFrame:
+    """Per listing, its row of the newest batch."""
+    return (changes.groupBy("listing_id").agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("r"))
+            .select("r.*"))
 
-def _lexicon_parts(lexicon: DataFrame):
-    parts = inline_lexicon(lexicon)
-    if parts is None:
-        raise ValueError("the sentiment lexicon is too large to score reviews in a stream")
-    return parts
+
+def _summed(changes: DataFrame) -> DataFrame:
+    """Per listing, the sums over all batches."""
+    sums = [F.sum(c).alias(c) for c in ("n_reviews", "length_sum", "length_n", "sentiment_sum")]
+    return changes.groupBy("listing_id").agg(*sums, F.max("last_review_date").alias("last_review_date"),
+                                             F.max("batch_id").alias("batch_id"))
 
 
 def start_review_features(reviews: DataFrame, lexicon: DataFrame, table_dir: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Start the review feature stream over the streaming DataFrame ``reviews``."""
-    words, intens, negs = _lexicon_parts(lexicon)
-    per_review = reviews.dropDuplicates(["id"]).select(
-        "listing_id",
-        parse_date("date").alias("review_date"),
-        F.length("comments").alias("comment_length"),
-        sentiment_of("comments", words, intens, negs).alias("sentiment"))
-    state = per_review.groupBy("listing_id").agg(
-        F.count("*").alias("n_reviews"),
-        F.sum("comment_length").alias("length_sum"),
-        F.count("comment_length").alias("length_n"),
-        F.max("review_date").alias("last_review_date"),
-        F.sum("sentiment").alias("sentiment_sum"))
-    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_changes_sink(table_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def per_listing(batch: DataFrame) -> DataFrame:
+        return score_reviews(batch, lexicon).groupBy("listing_id").agg(
+            F.count("*").alias("n_reviews"),
+            F.sum(F.length("comments")).alias("length_sum"),
+            F.count("comments").alias("length_n"),
+            F.max(parse_date("date")).alias("last_review_date"),
+            F.sum("sentiment").alias("sentiment_sum"))
+
+    rows = reviews.select("id", "listing_id", "date", "comments").dropDuplicates(["id"])
+    return _start(rows, "append", table_dir, checkpoint, available_now, per_listing, _summed)
 
 
 def review_features_table(spark: SparkSession, table_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame | None:
-    cur = read_updatable(spark, table_dir, "listing_id")
-    if cur is None:
+    changes = _changes(spark, table_dir)
+    if changes is None:
         return None
-    return cur.select(
+    return _summed(changes).select(
         "listing_id",
         F.col("n_reviews").cast("long").alias("review_count"),
         F.coalesce(F.try_divide(F.col("length_sum").cast("double"), F.col("length_n")), F.lit(0.0))
@@ -105,30 +120,28 @@ def start_calendar_features(calendar: DataFrame, table_dir: str, checkpoint: str
     state = values.groupBy("listing_id").agg(
         F.avg("p").alias("mean_price"), F.median("p").alias("median_price"),
         F.stddev_samp("p").alias("price_std_dev"), F.avg("a").cast("double").alias("avg_availability"))
-    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_changes_sink(table_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(state, "update", table_dir, checkpoint, available_now, lambda batch: batch, _newest)
 
 
 def calendar_features_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    cur = read_updatable(spark, table_dir, "listing_id")
-    if cur is None:
+    changes = _changes(spark, table_dir)
+    if changes is None:
         return None
-    return cur.select("listing_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c)
+    return _newest(changes).select("listing_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c)
                                       for c in CALENDAR_FEATURE_COLUMNS])
 
 
-def start_review_sentiment(reviews: DataFrame, lexicon: DataFrame, sink_dir: str, checkpoint: str,
+def start_review_sentiment(reviews: DataFrame, lexicon: DataFrame, table_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Append each new review id's sentiment to a Parquet table, exactly once."""
-    words, intens, negs = _lexicon_parts(lexicon)
-    scored = reviews.dropDuplicates(["id"]).select(
-        "id", "listing_id", sentiment_of("comments", words, intens, negs).alias("sentiment"))
-    writer = (scored.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", sink_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Append each new review id's sentiment to a table, exactly once."""
+    rows = reviews.select("id", "listing_id", "comments").dropDuplicates(["id"])
+    return _start(rows, "append", table_dir, checkpoint, available_now,
+                  lambda batch: score_reviews(batch, lexicon).select("id", "listing_id", "sentiment"), None)
+
+
+def review_sentiment_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    changes = _changes(spark, table_dir)
+    return None if changes is None else changes.drop("batch_id")
 
 
 def _locations(spark, name, data_dir, output_dir):
@@ -164,4 +177,4 @@ def review_sentiment_stream_job(spark: SparkSession, data_dir: str,
     q = start_review_sentiment(read_stream(spark, data_dir, "reviews"),
                                read_table(spark, data_dir, "sentiment_lexicon"), table, ckpt)
     q.awaitTermination()
-    return spark.read.parquet(table)
+    return review_sentiment_table(spark, table)

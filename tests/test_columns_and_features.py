@@ -152,13 +152,20 @@ def test_histogram_zero_range(spark):
 
 def test_saved_levels_ignore_unseen_categories(spark):
     from nightrate.operators.listings import ListingStats, indicators_column
-    stats = ListingStats(levels={"room_type": ["Private room", "Shared room"], "property_type": [],
-                                 "neighbourhood_cleansed": ["b"], "neighbourhood_group": []})
-    rows = [("Shared room", "Loft", "b", "x"), ("Castle room", "Loft", "zz", None), (None, None, None, None)]
-    df = spark.createDataFrame(rows, "room_type string, property_type string, "
+    from nightrate.operators.matrix import MatrixPrep
+    stats = ListingStats(first_levels={"room_type": "Entire home", "property_type": "Loft",
+                                       "neighbourhood_cleansed": "a", "neighbourhood_group": None})
+    names = ["neighbourhood_cleansed_b", "room_type_Private room", "room_type_Shared room"]
+    prep = MatrixPrep(["beds"], names, {"beds": 1.0}, {"beds": 2.0}, {"beds": 0.0})
+    rows = [(1, 3.0, "Shared room", "Loft", "b", "x"), (2, None, "Castle room", "Loft", "zz", None),
+            (3, 1.0, None, None, None, None), (4, 1.0, "Entire home", "Loft", "a", "x")]
+    df = spark.createDataFrame(rows, "id long, beds double, room_type string, property_type string, "
                                      "neighbourhood_cleansed string, neighbourhood_group string")
-    got = [r[0] for r in df.select(indicators_column(stats)).collect()]
-    assert got == [["neighbourhood_cleansed_b", "room_type_Shared room"], [], []]
+    df = df.withColumn("indicators", indicators_column(stats))
+    got = {r.id: list(r.features.toArray()) for r in prep.transform(df, keep=("id",)).collect()}
+    assert got == {1: [1.0, 1.0, 0.0, 1.0], 2: [0.0] * 4, 3: [0.0] * 4, 4: [0.0] * 4}
+    long = prep.long_form(df.selectExpr("*", "'train' split", "1D price")).where("value = 1").collect()
+    assert {(r.id, r.feature) for r in long} == {(1, "beds"), (1, names[0]), (1, names[2])}
 
 
 def test_kde_matches_direct_formula(spark):

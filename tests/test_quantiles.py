@@ -16,11 +16,13 @@ def test_exact_quantiles_match_numpy(spark):
     rows = [(k, v) for k, vs in groups.items() for v in vs] + [("a", None), ("e", None)]
     df = spark.createDataFrame(rows, "key string, x double").repartition(7)
     probs = [0.25, 0.5, 0.75]
-    got = exact_quantiles(df, probs, accuracy=200)
-    for k, vs in groups.items():
-        for q in probs:
-            assert abs(got[(k, q)] - float(np.quantile(vs, q))) < 1e-12, (k, q)
-    assert got[("d", 0.5)] == 2.5
+    # A coarse grid and a small fetch take many narrowing passes.
+    for settings in ({}, {"steps": 20, "max_values": 10}):
+        got = exact_quantiles(df, probs, **settings)
+        for k, vs in groups.items():
+            for q in probs:
+                assert abs(got[(k, q)] - float(np.quantile(vs, q))) < 1e-12, (k, q)
+        assert got[("d", 0.5)] == 2.5
 
 
 def test_exact_medians_of_expressions(spark):
@@ -29,11 +31,7 @@ def test_exact_medians_of_expressions(spark):
     assert got == {"u": 2.5, "v2": 7.0}
 
 
-def test_small_even_counts_resolve_without_widening(spark, monkeypatch):
-    from nightrate.operators import quantiles
-    calls = []
-    monkeypatch.setattr(quantiles, "_widened", lambda *a: calls.append(a) or [])
+def test_small_even_counts(spark):
     rows = [("k", float(v)) for v in [5, 1, 9, 3, 7, 2, 8, 4]] + [("j", float(v)) for v in range(272)]
-    got = quantiles.exact_quantiles(spark.createDataFrame(rows, "key string, x double"), [0.25, 0.5, 0.75])
+    got = exact_quantiles(spark.createDataFrame(rows, "key string, x double"), [0.25, 0.5, 0.75])
     assert got[("k", 0.5)] == 4.5 and got[("j", 0.5)] == 135.5 and got[("j", 0.25)] == 67.75
-    assert not calls

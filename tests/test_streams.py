@@ -4,6 +4,7 @@ import math
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -30,7 +31,9 @@ def _close_rows(a, b):
             assert (math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) else x == y)
 
 
-def test_review_features_stream_survives_restart(spark, scratch_dir):
+@pytest.mark.parametrize("merge_every, more_words", [(50, 0), (2, 0), (50, 2500)])
+def test_review_features_stream_survives_restart(spark, scratch_dir, monkeypatch, merge_every, more_words):
+    monkeypatch.setattr(streams, "MERGE_EVERY", merge_every)
     src = sf_dir("sf0.001")
     data = f"{scratch_dir}/data"
     _, pieces = _split_table(src, "reviews", data, 3)
@@ -38,6 +41,9 @@ def test_review_features_stream_survives_restart(spark, scratch_dir):
     pq.write_table(pieces[0][1], pieces[0][0])
     pq.write_table(pieces[1][1], pieces[1][0])
     lexicon = read_table(spark, src, "sentiment_lexicon")
+    # Made-up words that no review holds: a large lexicon must not change the features.
+    lexicon = lexicon.unionByName(spark.range(more_words).selectExpr(
+        "concat('zzz', id) word", "0.5D polarity", "1.0D intensity", "'word' kind"))
     table, ckpt = f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
     streams.start_review_features(read_stream(spark, data, "reviews", 1), lexicon, table, ckpt).awaitTermination()
     import pyarrow as pa
@@ -72,7 +78,7 @@ def test_sentiment_stream_appends_each_review_once(spark, scratch_dir):
     streams.start_review_sentiment(read_stream(spark, data, "reviews"), lexicon, sink, ckpt).awaitTermination()
     pq.write_table(pieces[1][1], pieces[1][0])
     streams.start_review_sentiment(read_stream(spark, data, "reviews"), lexicon, sink, ckpt).awaitTermination()
-    got = spark.read.parquet(sink)
+    got = streams.review_sentiment_table(spark, sink)
     assert got.count() == got.select("id").distinct().count()
     want = reviews.review_sentiment(read_table(spark, src, "reviews"), lexicon)
     assert got.count() == want.count()
