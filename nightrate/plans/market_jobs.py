@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.functions.columns import parse_money
-from nightrate.operators import location, matrix, models, spatial
+from nightrate.operators import listings, location, matrix, models, neighbours, spatial
 from nightrate.operators.models import BoostingSettings
 from nightrate.operators.ranking import ranked
 from nightrate.plans.model_jobs import _parallel, fit_on, save_bundle
@@ -22,6 +22,11 @@ def listing_neighbourhood_repair_job(spark: SparkSession, data_dir: str) -> Data
         "listings", "neighbourhoods", "neighbourhood_shapes")])
 
 
+def comparable_listings_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` nearest listings of the same room type for every listing under the price cap, with their prices."""
+    return neighbours.nearest_listings(listings.keep_under_cap(read_table(spark, data_dir, "listings")), k)
+
+
 def fair_price_report_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
                           output_dir: str | None = None) -> DataFrame:
     """Every listing's price under a model that never saw it, underpriced ones first in each district.
