@@ -46,6 +46,14 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
         ("feature_idx", L), ("neighbourhood", S), ("geom_type", S), ("coordinates", S),
     ],
     "sentiment_lexicon": [("word", S), ("polarity", D), ("intensity", D), ("kind", S)],
+    "city_listings": [
+        ("id", L), ("city", S), ("neighbourhood_cleansed", S), ("latitude", D), ("longitude", D),
+        ("property_type", S), ("room_type", S), ("bathrooms", D), ("bedrooms", D), ("beds", D),
+        ("price", S), ("minimum_nights", L), ("availability_365", L), ("number_of_reviews", L),
+        ("review_scores_rating", D), ("host_is_superhost", S),
+    ],
+    "cities": [("city", S), ("center_latitude", D), ("center_longitude", D)],
+    "city_neighbourhoods": [("city", S), ("neighbourhood", S), ("neighbourhood_group", S)],
 }
 
 # Columns without which a table means nothing; other missing columns read as null.
@@ -57,6 +65,9 @@ REQUIRED: dict[str, list[str]] = {
     "neighbourhoods": ["neighbourhood", "neighbourhood_group"],
     "neighbourhood_shapes": ["feature_idx", "neighbourhood", "geom_type", "coordinates"],
     "sentiment_lexicon": ["word", "polarity", "intensity", "kind"],
+    "city_listings": ["id", "city", "price"],
+    "cities": ["city", "center_latitude", "center_longitude"],
+    "city_neighbourhoods": ["city", "neighbourhood", "neighbourhood_group"],
 }
 
 
