@@ -245,10 +245,13 @@ def one_hot_encoding_job(spark: SparkSession, data_dir: str, output_dir: str | N
     storage.write_snapshot(spark.createDataFrame(
         [(c, i + 1, lv) for c in listings.CATEGORY_COLUMNS for i, lv in enumerate(levels[c])],
         "column_name string, position int, level string"), "category_levels", output_dir)
-    flags = [F.transform(F.lit(levels[c]).cast("array<string>"), lambda level, c=c: F.struct(
-        F.concat(F.lit(f"{c}_"), level).alias("feature"), F.coalesce(F.col(c) == level, F.lit(False)).alias("value")))
-        for c in listings.CATEGORY_COLUMNS]
-    return kept.select("id", F.inline(F.concat(*flags)))
+
+    def flags(c: str):
+        return F.transform(F.lit(levels[c]).cast("array<string>"), lambda level: F.struct(
+            F.concat(F.lit(f"{c}_"), level).alias("feature"),
+            F.coalesce(F.col(c) == level, F.lit(False)).alias("value")))
+
+    return kept.select("id", F.inline(F.concat(*[flags(c) for c in listings.CATEGORY_COLUMNS])))
 
 
 def standard_scaling_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import sf_dir
 from nightrate.functions.columns import (clean_text, flag_to_int, haversine_km, parse_date,
                                          parse_money, assign_split)
 from nightrate.operators import calendar, evaluation, reviews
@@ -168,6 +169,15 @@ def test_saved_levels_ignore_unseen_categories(spark):
     assert {(r.id, r.feature) for r in long} == {(1, "beds"), (1, names[0]), (1, names[2])}
 
 
+def test_one_hot_rows_are_the_indicators(spark, scratch_dir):
+    data = sf_dir("sf0.001")
+    rows = feature_jobs.one_hot_encoding_job(spark, data, scratch_dir)
+    features = feature_jobs.listing_features_job(spark, data, scratch_dir).select("id", "indicators").collect()
+    names = {name for r in features for name in r.indicators}
+    assert rows.count() == len(features) * len(names)
+    assert {(r.id, r.feature) for r in rows.where("value").collect()} == {(r.id, n) for r in features for n in r.indicators}
+
+
 def test_kde_matches_direct_formula(spark):
     import numpy as np
     rnd = random.Random(5)
