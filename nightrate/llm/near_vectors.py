@@ -1,12 +1,14 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing vectors in full within hash buckets.
 
 Each pass hashes every vector with its own random hyperplanes, one bit each, and
-sorts all vectors by the bits. Close vectors agree in long prefixes, so they come
-to stand close to each other; each is compared with its ``WINDOW`` next
-neighbours. Confirmed pairs of all passes are united to components.
-
-Windows can't show all links of a vector that has more than a few. So inside
-each component, in blocks, all links are counted in full.
+compares all vectors that agree in every bit, however many there are. Two vectors
+at the similarity asked for agree in a bit with a known chance, so the number of
+passes that leaves a link unseen with a chance of ``MISS`` at most depends neither
+on the size of the table nor on how dense it is. Small tables take one pass
+without bits: all pairs.
+
+Linked vectors are united to components, and inside each component all links are
+counted in full. Both steps compare large groups block by block.
 """
 
 from __future__ import annotations
@@ -19,10 +21,13 @@ from pyspark.sql import functions as F
 from nightrate.llm.components import components
 from nightrate.llm.tables import map_batches, sorted_groups, stored
 
-PASSES = 24
-BITS = 63
-WINDOW = 24
-BLOCK = 128
+#: Chance at most that no pass compares two linked vectors.
+MISS = 1e-9
+MAX_BITS = 40
+#: Comparisons that take as long as hashing, sending and sorting one vector.
+ROW_COST = 2000
+BLOCK = 4096
+STRIP = 512
 
 
 def _unit_vectors(column: pa.Array) -> np.ndarray:
@@ -31,47 +36,89 @@ def _unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _keys(batches):
-    """A sort key for each vector and pass."""
-    for batch in batches:
-        vectors = _unit_vectors(batch.column("embedding"))
-        keys = []
-        for turn in range(PASSES):
-            planes = np.random.Generator(np.random.PCG64(turn)).standard_normal((vectors.shape[1], BITS))
-            keys.append((vectors @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)))
-        lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * PASSES, pa.array(np.stack(keys, axis=1).ravel()))
-        yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "keys"])
+def hash_plan(count: int, similarity: float) -> tuple[int, int]:
+    """Bits of a hash and number of passes: the least work for ``count`` vectors that keeps to ``MISS``."""
+    agree = 1 - np.arccos(np.clip(similarity, -1, 1)) / np.pi
+    plans = [(0, 1)]
+    for bits in range(1, MAX_BITS + 1):
+        missed = np.log1p(-min(agree ** bits, 1 - MISS))
+        if missed < 0:
+            plans.append((bits, int(np.ceil(np.log(MISS) / missed))))
+    return min(plans, key=lambda plan: plan[1] * (ROW_COST + count / 2 ** (plan[0] + 1)))
 
 
-def _neighbours(similarity: float):
+def _keys(bits: int, passes: int):
     def run(batches):
-        """Links within the window among rows sorted by pass and key; the end of each batch is kept for the next."""
-        held = None
+        """A bucket for each vector and pass."""
         for batch in batches:
-            now = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([held, now]) if held is not None else now
-            ids, turn = rows.column("id").to_numpy(), rows.column("pass").to_numpy()
-            vectors = _unit_vectors(rows.column("embedding").combine_chunks())
-            old = len(rows) - len(now)
-            for step in range(1, min(WINDOW, len(rows) - 1) + 1):
-                first = max(0, old - step)  # pairs within what was held have been compared
-                close = np.einsum("ij,ij->i", vectors[first:-step], vectors[first + step:]) >= similarity
-                at = first + np.flatnonzero(close & (turn[first:-step] == turn[first + step:]))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[at + step])], ["a", "b"])
-            held = rows.slice(max(0, len(rows) - WINDOW))
+            vectors = _unit_vectors(batch.column("embedding"))
+            keys = []
+            for turn in range(passes):
+                planes = np.random.Generator(np.random.PCG64(turn)).standard_normal((vectors.shape[1], bits))
+                keys.append((vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)))
+            lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * passes, pa.array(np.stack(keys, axis=1).ravel().astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "keys"])
+    return run
+
+
+def _in_blocks(members: DataFrame, group: list[str]) -> DataFrame:
+    """id, own, other and cell: a cell holds two blocks of one group, or one block alone; each pair of members meets in one."""
+    sizes = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1") \
+        .select(*group, F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    return (members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("id", "own", "other", F.xxhash64(*group, F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+
+
+def _blocks(batches, similarity: float):
+    """Of each cell: its rows, the places of its two blocks (the same twice for one alone), and which vectors are linked."""
+    for group in sorted_groups(batches, "cell"):
+        own, other = group.column("own").to_numpy(), group.column("other").to_numpy()
+        vectors = _unit_vectors(group.column("embedding").combine_chunks())
+        a, b = (np.flatnonzero(own <= other), np.flatnonzero(own >= other))
+        right = vectors[b].T
+        close = np.concatenate([vectors[a[k:k + STRIP]] @ right >= similarity for k in range(0, len(a), STRIP)] or [np.zeros((0, len(b)), bool)])
+        if (own == other).all():
+            np.fill_diagonal(close, False)
+        yield group, a, b, close
+
+
+def _spanning_links(a: np.ndarray, b: np.ndarray, close: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that connect the same places as all links do, less than one for each place."""
+    left, right = close.any(axis=1), close.any(axis=0)
+    pairs = []
+    for start in np.flatnonzero(left):
+        if not left[start]:
+            continue
+        reached = np.array([start])
+        left[start] = False
+        while len(reached):
+            there = np.flatnonzero(close[reached].any(axis=0) & right)
+            right[there] = False
+            reached = np.flatnonzero(close[:, there].any(axis=1) & left)
+            left[reached] = False
+            pairs += [(a[start], x) for x in b[there]] + [(a[start], x) for x in a[reached]]
+    return pairs
+
+
+def _find_links(similarity: float):
+    def run(batches):
+        """Links that connect what each cell's links connect."""
+        for group, a, b, close in _blocks(batches, similarity):
+            ids = group.column("id").to_numpy()
+            pairs = np.array(_spanning_links(a, b, close), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
     return run
 
 
 def _count_links(similarity: float):
     def run(batches):
         """Links of each vector with those of the other block, or within its own; copies count as often as they occur."""
-        for group in sorted_groups(batches, "cell"):
-            vectors = _unit_vectors(group.column("embedding").combine_chunks())
-            copies, own = group.column("copies").to_numpy(), group.column("own").to_numpy()
-            within = (own == group.column("other").to_numpy()).all()
-            close = vectors @ vectors.T >= similarity
-            close &= ~np.eye(len(own), dtype=bool) if within else own[:, None] != own[None, :]
-            yield pa.RecordBatch.from_arrays([group.column("id").combine_chunks(), pa.array((close @ copies).astype(np.int64))], ["id", "links"])
+        for group, a, b, close in _blocks(batches, similarity):
+            copies, links = group.column("copies").to_numpy(), np.zeros(len(group), np.int64)
+            links[b] = copies[a] @ close
+            links[a] = close @ copies[b]
+            yield pa.RecordBatch.from_arrays([group.column("id").combine_chunks(), pa.array(links)], ["id", "links"])
     return run
 
 
@@ -96,19 +143,19 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     distinct = stored(rows.where("same is not null").groupBy("same").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
                       .join(rows.withColumnRenamed("vec_id", "id"), ["same", "id"]).dropDuplicates(["same"]), "distinct-vectors")
 
-    keyed = map_batches(distinct.select("id", "embedding"), _keys, "id long, embedding array<double>, keys array<long>")
-    order = keyed.select("id", "embedding", F.posexplode("keys").alias("pass", "key"))
-    links = map_batches(order.repartitionByRange("pass", "key", "id").sortWithinPartitions("pass", "key", "id"),
-                        _neighbours(similarity), "a long, b long")
+    bits, passes = hash_plan(distinct.count(), similarity)
+    hashed = map_batches(distinct.select("id", "embedding"), _keys(bits, passes), "id long, keys array<long>") if bits \
+        else distinct.select("id", F.array(F.lit(0).cast("long")).alias("keys"))
+    buckets = stored(hashed.select("id", F.posexplode("keys").alias("pass", "key")), "vector-buckets")
+
+    def compared(members: DataFrame, group: list[str], function, schema: str) -> DataFrame:
+        cells = _in_blocks(members, group).join(distinct.drop("same"), "id")
+        return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), function(similarity), schema)
+
+    links = compared(buckets, ["pass", "key"], _find_links, "a long, b long")
     groups = components(stored(links.distinct(), "vector-links"))
     members = stored(groups.union(groups.select("component", "component").distinct()).toDF("id", "component"), "vector-groups")
-
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    cells = (members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "own", "other", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    counted = map_batches(cells.join(distinct.drop("same"), "id").repartition("cell").sortWithinPartitions("cell"),
-                          _count_links(similarity), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    counted = compared(members, ["component"], _count_links, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
     found = distinct.select("same", "id", "copies").join(members, "id", "left").join(counted, "id", "left").select(
         "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
     alone = rows.where("same is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -7,7 +7,7 @@ import pytest
 from nightrate.llm import setsketch
 from nightrate.llm.exact_copies import exact_copies
 from nightrate.llm.near_copies import near_copies
-from nightrate.llm.near_vectors import near_vectors
+from nightrate.llm.near_vectors import MISS, hash_plan, near_vectors
 from rows import SCHEMA, documents, smallest_reachable, words_of
 
 
@@ -67,6 +67,36 @@ def test_near_vectors_match_brute_force(spark):
         assert (got[5 * k].n_links, got[5 * k].component_id) == (close[k].sum() - 1, 5 * wanted[k])
 
 
+@pytest.mark.parametrize("all_pairs", [True, False])
+def test_links_in_a_dense_group_are_found(spark, monkeypatch, all_pairs):
+    """Made-up vectors: a third of all rows are at about 0.8 to each other, and pairs at just over 0.95 hide among them."""
+    if not all_pairs:
+        monkeypatch.setattr("nightrate.llm.near_vectors.hash_plan", lambda count, similarity: hash_plan(1_000_000, similarity))
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    centre = unit(rng.standard_normal(64))
+    dense = unit(centre * 2 + unit(rng.standard_normal((6000, 64))))
+    side = rng.standard_normal((300, 64))
+    side = unit(side - (side * dense[:300]).sum(axis=1, keepdims=True) * dense[:300])
+    dense[300:600] = 0.951 * dense[:300] + np.sqrt(1 - 0.951**2) * side
+    x = np.concatenate([dense, unit(rng.standard_normal((12000, 64)))])
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()}
+    close = x @ x.T >= 0.95
+    np.fill_diagonal(close, False)
+    assert close[np.arange(300), np.arange(300, 600)].all()
+    assert [got[k].n_links for k in range(len(x))] == close.sum(axis=1).tolist()
+    wanted = smallest_reachable(range(len(x)), [(int(a), int(b)) for a, b in zip(*np.nonzero(close)) if a < b])
+    assert all(got[k].component_id == wanted[k] for k in range(len(x)))
+
+
+def test_passes_keep_the_chance_of_a_lost_link_at_any_size():
+    agree = 1 - np.arccos(0.95) / np.pi
+    assert hash_plan(50_000, 0.95) == (0, 1)
+    for count in (10**6, 10**8, 10**10):
+        bits, passes = hash_plan(count, 0.95)
+        assert bits > 0 and (1 - agree**bits) ** passes <= MISS
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies(empty).count() == 0 and near_copies(empty).count() == 0
