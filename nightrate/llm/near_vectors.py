@@ -51,20 +51,23 @@ def _keys(bits: int, passes: int):
     def run(batches):
         """A bucket for each vector and pass."""
         for batch in batches:
-            vectors = _unit_vectors(batch.column("embedding"))
-            keys = []
-            for turn in range(passes):
-                planes = np.random.Generator(np.random.PCG64(turn)).standard_normal((vectors.shape[1], bits))
-                keys.append((vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)))
-            lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * passes, pa.array(np.stack(keys, axis=1).ravel().astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "keys"])
+            sizes = batch.column("size").to_numpy()
+            keys = np.zeros((len(sizes), passes), np.int64)
+            for size in np.unique(sizes):
+                at = np.flatnonzero(sizes == size)
+                vectors = _unit_vectors(batch.column("embedding").take(pa.array(at)))
+                for turn in range(passes):
+                    planes = np.random.Generator(np.random.PCG64(turn)).standard_normal((size, bits))
+                    keys[at, turn] = (vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
+            lists = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * passes, pa.array(keys.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("size"), lists], ["id", "size", "keys"])
     return run
 
 
 def _in_blocks(members: DataFrame, group: list[str]) -> DataFrame:
     """id, own, other and cell: a cell holds two blocks of one group, or one block alone; each pair of members meets in one."""
-    sizes = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1") \
-        .select(*group, F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    sizes = members.groupBy(*group).agg(F.count("*").alias("members")).where("members > 1") \
+        .select(*group, F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     return (members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("id", "own", "other", F.xxhash64(*group, F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
@@ -128,31 +131,28 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     Two vectors are linked when their cosine is at least ``similarity``; n_links
     counts the other vectors linked directly, and component_id is the smallest
     vec_id that links lead to. Equal vectors are linked and are compared with
-    others only once. Vectors that are null, zero, of another length than most,
-    or that hold null or non-finite components are linked with nothing. Rows
-    without a vec_id are left out.
+    others only once. Only vectors of the same length are linked. Vectors that are
+    null, zero, or that hold null or non-finite components are linked with
+    nothing. Rows without a vec_id are left out.
     """
     value = F.col("embedding")
     usable = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
     rows = vectors.where("vec_id is not null").select("vec_id", value.cast("array<double>").alias("embedding"))
-    common = rows.where(usable).groupBy(F.size(value).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = F.coalesce(usable & (F.size(value) == common["size"]), F.lit(False))
-    rows = stored(rows.withColumn("same", F.when(usable, F.struct(F.xxhash64(value), F.xxhash64(F.lit(1), value)))), "vectors")
+    rows = stored(rows.withColumn("same", F.when(F.coalesce(usable, F.lit(False)), F.struct(F.xxhash64(value), F.xxhash64(F.lit(1), value)))), "vectors")
     distinct = stored(rows.where("same is not null").groupBy("same").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
                       .join(rows.withColumnRenamed("vec_id", "id"), ["same", "id"]).dropDuplicates(["same"]), "distinct-vectors")
 
     bits, passes = hash_plan(distinct.count(), similarity)
-    hashed = map_batches(distinct.select("id", "embedding"), _keys(bits, passes), "id long, keys array<long>") if bits \
-        else distinct.select("id", F.array(F.lit(0).cast("long")).alias("keys"))
-    buckets = stored(hashed.select("id", F.posexplode("keys").alias("pass", "key")), "vector-buckets")
+    sized = distinct.select("id", F.size("embedding").alias("size"), "embedding")
+    hashed = map_batches(sized, _keys(bits, passes), "id long, size int, keys array<long>") if bits \
+        else sized.select("id", "size", F.array(F.lit(0).cast("long")).alias("keys"))
+    buckets = stored(hashed.select("id", "size", F.posexplode("keys").alias("pass", "key")), "vector-buckets")
 
     def compared(members: DataFrame, group: list[str], function, schema: str) -> DataFrame:
         cells = _in_blocks(members, group).join(distinct.drop("same"), "id")
         return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), function(similarity), schema)
 
-    links = compared(buckets, ["pass", "key"], _find_links, "a long, b long")
+    links = compared(buckets, ["size", "pass", "key"], _find_links, "a long, b long")
     groups = components(stored(links.distinct(), "vector-links"))
     members = stored(groups.union(groups.select("component", "component").distinct()).toDF("id", "component"), "vector-groups")
     counted = compared(members, ["component"], _count_links, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))

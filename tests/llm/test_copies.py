@@ -89,6 +89,15 @@ def test_links_in_a_dense_group_are_found(spark, monkeypatch, all_pairs):
     assert all(got[k].component_id == wanted[k] for k in range(len(x)))
 
 
+@pytest.mark.parametrize("all_pairs", [True, False])
+def test_vectors_of_every_length_are_linked(spark, monkeypatch, all_pairs):
+    if not all_pairs:
+        monkeypatch.setattr("nightrate.llm.near_vectors.hash_plan", lambda count, similarity: (3, 30))
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [1.0, 0.0, 0.0]), (7, [1.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (3, 3), 4: (3, 3), 5: (3, 3), 6: (3, 3), 7: (0, 7)}
+
+
 def test_passes_keep_the_chance_of_a_lost_link_at_any_size():
     agree = 1 - np.arccos(0.95) / np.pi
     assert hash_plan(50_000, 0.95) == (0, 1)
