@@ -29,7 +29,8 @@ from nightrate.llm.words import SPACE, chunks, mix, words_of
 UNKNOWN = "unknown"
 BUCKETS = 1 << 13
 MAX_TRAINING_DOCS = 20_000
-MAX_LANGUAGES = 200
+#: Documents that a rare language is learned from, if it has so many.
+MIN_TRAINING_DOCS = 200
 #: A text's evidence counts like that of so many independent byte sequences at most.
 MAX_EVIDENCE = 40
 #: Texts that a prior weighs like, and the share of agreement with declarations assumed beforehand.
@@ -63,10 +64,12 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_text_model(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> TextModel:
     """Count byte sequences by the documents' own lang, over about ``max_docs`` of them, chosen by doc_id.
 
-    Documents without lang or text aren't used. The ``MAX_LANGUAGES`` most frequent languages are known.
+    Every language that occurs is known: from rare ones, about ``MIN_TRAINING_DOCS``
+    documents are taken, or all. Documents without lang or text aren't used.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counted = labelled.groupBy("lang").count()
+    sizes = counted.orderBy(F.desc("count"), "lang").collect()
     languages = [r.lang for r in sizes]
     share = min(1.0, max_docs / max(1, sum(r["count"] for r in sizes)))
 
@@ -83,14 +86,35 @@ def fit_text_model(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> TextMo
         k, bucket = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(bucket), pa.array(counts[k, bucket])], ["k", "bucket", "n"])
 
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.greatest(F.lit(share), MIN_TRAINING_DOCS / F.col("count")) * 1_000_000
+    sample = labelled.join(F.broadcast(counted), "lang").where(chosen).select("doc_id", "text", "lang")
     totals = map_batches(sample, run, "k long, bucket long, n long").groupBy("k", "bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.full((len(languages) + 1, BUCKETS), 0.5)
     counts[totals["k"], totals["bucket"]] += totals["n"]
     return TextModel([*languages, UNKNOWN], np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """The lists as rows; zeros for null."""
+    rows = np.zeros((len(lists), width))
+    rows[lists.is_valid().to_numpy(zero_copy_only=False)] = lists.drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    return rows
+
+
+def _normalised(scores: np.ndarray) -> np.ndarray:
+    """Chances in proportion to the exponentials of each row's scores."""
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
+
+
 def _text_evidence(model: TextModel, markup: bool):
+    count = len(model.languages)
+    level = np.log([UNKNOWN_PRIOR if x == UNKNOWN else (1 - UNKNOWN_PRIOR) / (count - 1) for x in model.languages])
+
     def run(batches):
         for batch in batches:
             for at, part in chunks(batch.column("text")):
@@ -100,46 +124,59 @@ def _text_evidence(model: TextModel, markup: bool):
                 n = np.bincount(doc, minlength=len(part))
                 evidence = np.stack([np.bincount(doc, row[bucket], len(part)) for row in model.log_chances], axis=1)
                 evidence *= (np.minimum(n, MAX_EVIDENCE) / np.maximum(n, 1))[:, None]
-                lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * evidence.shape[1], pa.array(evidence.ravel()))
-                rest = [batch.column(c).slice(at, len(part)) for c in batch.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays([*rest, lists], [*(c for c in batch.schema.names if c != "text"), "evidence"])
+                rest = [c for c in batch.schema.names if c != "text"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(at, len(part)) for c in rest), _lists(evidence), _lists(_normalised(evidence + level))],
+                                                 [*rest, "evidence", "chances"])
     return run
 
 
-def _normalised(scores: Column) -> Column:
-    """Chances in proportion to the exponentials of ``scores``."""
-    powers = F.transform(scores, lambda x: F.exp(x - F.array_max(scores)))
-    return F.transform(powers, lambda x: x / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
-
-
 def _sums(chances: str, count: int) -> Column:
-    return F.array(*[F.sum(F.col(chances)[k]) for k in range(count)])
+    return F.expr(f"array({', '.join(f'sum({chances}[{k}])' for k in range(count))})")
 
 
-def _smoothed(own: Column, prior: Column) -> Column:
+def _smoothed(own: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Shares of summed chances, as if ``PRIOR_TEXTS`` more texts had followed the prior."""
-    total = F.aggregate(own, F.lit(PRIOR_TEXTS), lambda a, b: a + b)
-    return F.transform(F.arrays_zip(own.alias("own"), prior.alias("prior")), lambda x: (x["own"] + PRIOR_TEXTS * x["prior"]) / total)
+    return (own + PRIOR_TEXTS * prior) / (own.sum(axis=1, keepdims=True) + PRIOR_TEXTS)
 
 
-def _declaration_likelihood(rows: DataFrame, column: str, languages: list[str]) -> Column:
-    """log P(declared value | language) for each language, from how often they go together; 0 where nothing is declared.
+def _declaration_likelihood(values: list[str | None], sums: np.ndarray, totals: np.ndarray, place: dict[str, int]) -> np.ndarray:
+    """log P(declared value | language) for each row and language, from how often they go together; 0 where nothing is declared.
 
-    Only values that name a known language count, so the table has at most one row and column for each.
+    ``sums`` holds the summed chances of the rows that declare the same, and
+    ``totals`` those of all rows. Only values that name a known language count.
     """
-    known = rows.where(F.col(column).isin(languages[:-1]))
-    seen = {r[0]: r[1] for r in known.groupBy(column).agg(_sums("chances", len(languages))).collect()}
-    values = languages[:-1]
-    table = np.array([seen.get(v) or [0.0] * len(languages) for v in values]).reshape(-1, len(languages))
-    rest = (1 - AGREEMENT) / max(1, len(values) - 1)
-    assumed = np.array([[AGREEMENT if v == x else 1 / len(values) if x == UNKNOWN else rest for x in languages] for v in values]).reshape(-1, len(languages))
-    table = np.log((table + PRIOR_TEXTS * assumed) / (table.sum(axis=0) + PRIOR_TEXTS))
-    result = F.array(*[F.lit(0.0)] * len(languages))
-    for value, row in zip(values, table.tolist()):
-        result = F.when(F.col(column) == value, F.array(*map(F.lit, row))).otherwise(result)
+    at = np.array([place.get(v, -1) for v in values], np.int64)
+    known = np.flatnonzero(at >= 0)
+    assumed = np.full((len(known), len(totals)), (1 - AGREEMENT) / max(1, len(place) - 1))
+    assumed[np.arange(len(known)), at[known]] = AGREEMENT
+    assumed[:, -1] = 1 / len(place)
+    result = np.zeros(sums.shape)
+    result[known] = np.log((sums[known] + PRIOR_TEXTS * assumed) / (totals + PRIOR_TEXTS))
     return result
 
 
+def _decide(languages: list[str], shares: np.ndarray, totals: dict[str, np.ndarray]):
+    place = {x: k for k, x in enumerate(languages[:-1])}
+    names = np.array(languages, object)
+
+    def run(batches):
+        """The most likely language of each row, by all evidence and by the text alone."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            get = lambda c: _matrix(batch.column(c), len(languages))
+            evidence, chances = get("evidence"), get("chances")
+            less = lambda sums: np.maximum(get(sums) - chances, 0)  # without the row itself
+            scores = evidence + np.log(_smoothed(less("host_sums"), _smoothed(less("site_sums"), shares)) + 1e-9)
+            for column in totals:
+                scores += _declaration_likelihood(batch.column(column).to_pylist(), get(f"{column}_sums"), totals[column], place)
+            posterior = _normalised(scores)
+            by_text = pa.array(names[chances.argmax(axis=1)], pa.string(), mask=evidence.min(axis=1) >= 0)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names[posterior.argmax(axis=1)], pa.string()), pa.array(posterior.max(axis=1)), by_text],
+                                             ["id", "language", "confidence", "text_language"])
+    return run
+
+
 def identify_languages(rows: DataFrame, model: TextModel, markup: bool = False) -> DataFrame:
     """The most likely language of each row, from columns id, text, declared, suffix, host and site.
 
@@ -153,13 +190,10 @@ def identify_languages(rows: DataFrame, model: TextModel, markup: bool = False)
     count = len(model.languages)
     if count == 1:
         return rows.select("id", F.lit(UNKNOWN).alias("language"), F.lit(1.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"))
-    names = F.array(*map(F.lit, model.languages))
     rows = rows.select("id", "text", "declared", "suffix", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("site", F.lit("")).alias("site"))
     kind = rows.schema["id"].dataType.simpleString()
-    level = F.array(*[F.lit(float(np.log(UNKNOWN_PRIOR if x == UNKNOWN else (1 - UNKNOWN_PRIOR) / (count - 1)))) for x in model.languages])
-    add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    rows = stored(map_batches(rows, _text_evidence(model, markup), f"id {kind}, declared string, suffix string, host string, site string, evidence array<double>")
-                  .withColumn("chances", _normalised(add(F.col("evidence"), level))), "language-evidence")
+    rows = stored(map_batches(rows, _text_evidence(model, markup), f"id {kind}, declared string, suffix string, host string, site string, "
+                              "evidence array<double>, chances array<double>"), "language-evidence")
 
     everywhere = rows.agg(_sums("chances", count)).first()[0]
     if everywhere[0] is None:
@@ -168,14 +202,13 @@ def identify_languages(rows: DataFrame, model: TextModel, markup: bool = False)
     hosts = rows.groupBy("site", "host").agg(_sums("chances", count).alias("host_sums"))
     sites = hosts.groupBy("site").agg(_sums("host_sums", count).alias("site_sums"))
     sums = stored(hosts.join(sites, "site"), "language-hosts")
-    less = lambda sums: F.zip_with(F.col(sums), F.col("chances"), lambda a, b: F.greatest(a - b, F.lit(0.0)))  # without the row itself
-    prior = _smoothed(less("host_sums"), _smoothed(less("site_sums"), F.array(*map(F.lit, shares.tolist()))))
-    scores = add(add(F.col("evidence"), F.transform(prior, lambda x: F.log(x + 1e-9))),
-                 add(_declaration_likelihood(rows, "declared", model.languages), _declaration_likelihood(rows, "suffix", model.languages)))
-    result = rows.join(sums, ["site", "host"]).withColumn("posterior", _normalised(scores))
-    best = lambda chances: F.element_at(names, F.array_position(chances, F.array_max(chances)).cast("int"))
-    return result.select("id", best(F.col("posterior")).alias("language"), F.array_max("posterior").alias("confidence"),
-                         F.when(F.array_min("evidence") < 0, best(F.col("chances"))).alias("text_language"))
+    joined, totals = rows.join(sums, ["site", "host"]), {}
+    for column in ("declared", "suffix"):
+        values = stored(rows.where(F.col(column).isin(model.languages[:-1])).groupBy(column).agg(_sums("chances", count).alias(f"{column}_sums")), f"language-{column}")
+        totals[column] = np.array(values.agg(_sums(f"{column}_sums", count)).first()[0], float)
+        totals[column] = np.nan_to_num(totals[column])
+        joined = joined.join(values, column, "left")
+    return map_batches(joined, _decide(model.languages, shares, totals), f"id {kind}, language string, confidence double, text_language string")
 
 
 def document_languages(docs: DataFrame) -> DataFrame:

@@ -98,3 +98,16 @@ def test_languages(spark):
     known = [(r[0], r[2]) for r in documents() if r[0] is not None and r[1] and len(r[1]) > 50 and r[2] and r[1][0] != "x"]
     assert np.mean([got[i] == lang for i, lang in known]) > 0.95
     assert language.document_languages(docs.limit(0)).count() == 0
+
+
+def test_every_language_is_known(spark):
+    """Made-up languages, each in letters of its own; the last ones are rare."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for k in range(230):
+        letters = [chr(0x4E00 + 12 * k + j) for j in range(12)]
+        for _ in range(3 if k < 200 else 2):
+            rows.append((len(rows), " ".join("".join(rng.choice(letters, 4)) for _ in range(60)), f"l{k:03}", "src0"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.language for r in language.document_languages(docs).collect()}
+    assert [got[r[0]] for r in rows] == [r[2] for r in rows]
