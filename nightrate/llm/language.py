@@ -123,7 +123,7 @@ def _text_evidence(model: TextModel, markup: bool):
                 bucket, doc = _buckets(part)
                 n = np.bincount(doc, minlength=len(part))
                 evidence = np.stack([np.bincount(doc, row[bucket], len(part)) for row in model.log_chances], axis=1)
-                evidence *= (np.minimum(n, MAX_EVIDENCE) / np.maximum(n, 1))[:, None]
+                evidence = evidence * (np.minimum(n, MAX_EVIDENCE) / np.maximum(n, 1))[:, None]
                 rest = [c for c in batch.schema.names if c != "text"]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(at, len(part)) for c in rest), _lists(evidence), _lists(_normalised(evidence + level))],
                                                  [*rest, "evidence", "chances"])
@@ -139,19 +139,24 @@ def _smoothed(own: np.ndarray, prior: np.ndarray) -> np.ndarray:
     return (own + PRIOR_TEXTS * prior) / (own.sum(axis=1, keepdims=True) + PRIOR_TEXTS)
 
 
-def _declaration_likelihood(values: list[str | None], sums: np.ndarray, totals: np.ndarray, place: dict[str, int]) -> np.ndarray:
+def _declaration_likelihood(values: list[str | None], sums: np.ndarray, chances: np.ndarray, totals: np.ndarray, place: dict[str, int]) -> np.ndarray:
     """log P(declared value | language) for each row and language, from how often they go together; 0 where nothing is declared.
 
     ``sums`` holds the summed chances of the rows that declare the same, and
-    ``totals`` those of all rows. Only values that name a known language count.
+    ``totals`` those of all rows whose value names no known language, and of the
+    others. A value that names a language is assumed to agree with it beforehand;
+    any other, such as most country suffixes, to say nothing. For the latter, the
+    likelihood is up to a factor that is the same for all languages.
     """
     at = np.array([place.get(v, -1) for v in values], np.int64)
     known = np.flatnonzero(at >= 0)
-    assumed = np.full((len(known), len(totals)), (1 - AGREEMENT) / max(1, len(place) - 1))
+    assumed = np.full((len(known), totals.shape[1]), (1 - AGREEMENT) / max(1, len(place) - 1))
     assumed[np.arange(len(known)), at[known]] = AGREEMENT
     assumed[:, -1] = 1 / len(place)
-    result = np.zeros(sums.shape)
-    result[known] = np.log((sums[known] + PRIOR_TEXTS * assumed) / (totals + PRIOR_TEXTS))
+    shares = _smoothed(totals[:1], np.full((1, totals.shape[1]), 1 / totals.shape[1]))
+    result = np.log(_smoothed(np.maximum(sums - chances, 0), shares) / shares)  # without the row itself
+    result[[not v for v in values]] = 0
+    result[known] = np.log((sums[known] + PRIOR_TEXTS * assumed) / (totals[1] + PRIOR_TEXTS))
     return result
 
 
@@ -169,7 +174,7 @@ def _decide(languages: list[str], shares: np.ndarray, totals: dict[str, np.ndarr
             less = lambda sums: np.maximum(get(sums) - chances, 0)  # without the row itself
             scores = evidence + np.log(_smoothed(less("host_sums"), _smoothed(less("site_sums"), shares)) + 1e-9)
             for column in totals:
-                scores += _declaration_likelihood(batch.column(column).to_pylist(), get(f"{column}_sums"), totals[column], place)
+                scores += _declaration_likelihood(batch.column(column).to_pylist(), get(f"{column}_sums"), chances, totals[column], place)
             posterior = _normalised(scores)
             by_text = pa.array(names[chances.argmax(axis=1)], pa.string(), mask=evidence.min(axis=1) >= 0)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names[posterior.argmax(axis=1)], pa.string()), pa.array(posterior.max(axis=1)), by_text],
@@ -182,7 +187,7 @@ def identify_languages(rows: DataFrame, model: TextModel, markup: bool = False)
 
     Returns id, language (``UNKNOWN`` if the text fits none), confidence (its
     chance) and text_language (by the text alone; null for a text without
-    letters). ``markup`` says that texts are web pages. Null or unheard-of
+    letters). ``markup`` says that texts are web pages. Null or empty
     declarations and suffixes are no evidence. Null hosts and sites count as one
     host and one site. Rows with no evidence at all get the most frequent
     language. Repeated ids are judged each.
@@ -204,9 +209,10 @@ def identify_languages(rows: DataFrame, model: TextModel, markup: bool = False)
     sums = stored(hosts.join(sites, "site"), "language-hosts")
     joined, totals = rows.join(sums, ["site", "host"]), {}
     for column in ("declared", "suffix"):
-        values = stored(rows.where(F.col(column).isin(model.languages[:-1])).groupBy(column).agg(_sums("chances", count).alias(f"{column}_sums")), f"language-{column}")
-        totals[column] = np.array(values.agg(_sums(f"{column}_sums", count)).first()[0], float)
-        totals[column] = np.nan_to_num(totals[column])
+        values = stored(rows.where(F.col(column) != "").groupBy(column).agg(_sums("chances", count).alias(f"{column}_sums")), f"language-{column}")
+        totals[column] = np.zeros((2, count))
+        for known, total in values.groupBy(F.col(column).isin(model.languages[:-1])).agg(_sums(f"{column}_sums", count)).collect():
+            totals[column][int(known)] = total
         joined = joined.join(values, column, "left")
     return map_batches(joined, _decide(model.languages, shares, totals), f"id {kind}, language string, confidence double, text_language string")
 

@@ -100,6 +100,17 @@ def test_languages(spark):
     assert language.document_languages(docs.limit(0)).count() == 0
 
 
+def test_any_suffix_is_evidence(spark):
+    """Made-up pages: .at goes with the first language and .br with the second; two pages hold no text to tell by."""
+    docs = spark.createDataFrame([(k, "abab baba abba " * 9 if k % 2 else "zyzy yzyz zyyz " * 9, "aa" if k % 2 else "zz") for k in range(40)],
+                                 "doc_id long, text string, lang string")
+    pages = docs.selectExpr("doc_id as id", "text", "if(lang = 'aa', 'at', 'br') as suffix").union(
+        spark.createDataFrame([(100, "", "at"), (101, "", "br")], "id long, text string, suffix string"))
+    rows = pages.selectExpr("id", "text", "cast(null as string) as declared", "suffix", "concat('host', id) as host", "concat('site', id) as site")
+    got = {r.id: r.language for r in language.identify_languages(rows, language.fit_text_model(docs)).collect()}
+    assert (got[100], got[101]) == ("aa", "zz")
+
+
 def test_every_language_is_known(spark):
     """Made-up languages, each in letters of its own; the last ones are rare."""
     rng = np.random.default_rng(4)
