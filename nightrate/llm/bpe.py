@@ -197,12 +197,12 @@ def tokenizer_definition(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, decoded: bool = True) -> DataFrame:
     """Add each text's token ids and decoded text: columns ids, n_tokens and decoded.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null text counts as
     empty and has no tokens. All other columns but earlier ones of these names
-    are kept.
+    are kept. Without ``decoded``, texts aren't decoded and that column is null.
     """
     docs = docs.drop("ids", "n_tokens", "decoded")
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary, whatever the data's size
@@ -214,7 +214,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
                 part = batch.slice(at, 500)
                 ids = [tokenizer.encode(x.as_py() or "") for x in part.column("text")]
                 added = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                         pa.array([tokenizer.decode(x) for x in ids], pa.binary()).cast(pa.string())]
+                         pa.array([tokenizer.decode(x) if decoded else None for x in ids], pa.binary()).cast(pa.string())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "ids", "n_tokens", "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -15,6 +15,7 @@ closes the format's table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from io import BytesIO
@@ -46,10 +47,14 @@ HAS_CHECKSUMS = 0x80
 ENTRY, FOOTER, SKIPPABLE = "<III", "<IBI", "<II"
 
 
+#: Where signs follow a letter, a word ends for vocabularies that take words and signs apart.
+WORD_ENDS = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
+
+
 class WordIds(dict):
-    """Ids of what stands between spaces, by the tokenizers library; the first ones seen, most of them frequent, are kept."""
+    """Ids of words, by the tokenizers library; the first ones seen, most of them frequent, are kept."""
 
-    LIMIT = 200_000
+    LIMIT = 500_000
 
     def __init__(self, definition: str):
         super().__init__()
@@ -67,7 +72,9 @@ class WordIds(dict):
         return ids
 
     def words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        if b"<" not in text:  # in capitals, special tokens are ordinary text
+            text = text.lower()
+        return b"".join(map(self.__getitem__, WORD_ENDS.sub(b" ", text).split()))
 
 
 @lru_cache(maxsize=2)
@@ -156,8 +163,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int |
     """Write all documents' token ids to a new folder ``path``, in ascending order of doc_id.
 
     ``definition`` is the text of a vocabulary file of the tokenizers library, and
-    ``end_id`` closes each document. ``by_words`` is for vocabularies that drop
-    spaces, so that a text's tokens are those of its words; turn it off for others.
+    ``end_id`` closes each document. ``by_words`` is for vocabularies that
+    lower-case texts, drop spaces and take words and signs apart, so that a text's
+    tokens are those of its words; turn it off for others.
 
     A null text counts as empty. Repeated rows are written each. Rows without a
     doc_id are left out. Other columns than doc_id and text aren't read.

@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = 0x20
-CHUNK_BYTES = 2_000_000
+#: Texts are worked on in slices of about this size; the arrays made for one take some hundred times as much.
+CHUNK_BYTES = 250_000
 
 #: Byte to byte: A-Z to lower case, every space character to a space.
 FOLD = np.arange(256, dtype=np.uint8)
@@ -38,12 +39,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
-    """``base`` to the powers 0 to size-1 in arithmetic modulo 2**64."""
+    """``base`` to the powers 0 to size-1 in arithmetic modulo 2**64; kept only for slices of the usual size."""
+    usual = 2 * CHUNK_BYTES
     table = _powers.get(base)
     if table is None or len(table) < size:
-        steps = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
+        steps = np.full(max(size, usual), base, np.uint64)
         steps[0] = 1
-        table = _powers[base] = np.multiply.accumulate(steps)
+        table = np.multiply.accumulate(steps)
+        if size <= usual:
+            _powers[base] = table
     return table[:size]
 
 

@@ -16,7 +16,8 @@ from rows import SCHEMA, documents
 @pytest.mark.parametrize("by_words", [True, False])
 def test_files_hold_what_the_library_encodes(spark, scratch_dir, by_words):
     # Made-up texts with odd spaces, control characters, special tokens and letters that change when lower-cased or composed.
-    odd = ["a\x1cb", "it's 10 km", "x\u0085y z", " ́é ́", "ΟΔΟΣ Σ", "<|endoftext|> a<|startoftext|>b", "\x00 \v\f", "🙂 👩‍👩‍👧"]
+    odd = ["a\x1cb", "it's 10 km", "x\u0085y z", " ́é ́", "ΟΔΟΣ Σ", "<|endoftext|> a<|startoftext|>b", "\x00 \v\f", "🙂 👩‍👩‍👧",
+           "<|ENDOFTEXT|> A.B", "IT'S. a-, b.c! 3.5, d'll? é. x.́ y'S,'s"]
     rows = documents() + [(10_000 + k, text, None, None, None, None) for k, text in enumerate(odd)]
     write_token_files(spark.createDataFrame(rows, SCHEMA).repartition(5), f"{scratch_dir}/t", tokenizer_definition(), by_words=by_words)
     got = sorted(with_starts(read_token_files(spark, f"{scratch_dir}/t")).collect(), key=lambda r: r.start)
