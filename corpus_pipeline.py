@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, with the document's doc_id, lang and source."""
-    return bpe.encode_texts(docs, bpe.tokenizer_definition()).select("doc_id", "lang", "source", "n_tokens", "ids")
+    return bpe.encode_texts(docs, bpe.tokenizer_definition(), decoded=False).select("doc_id", "lang", "source", "n_tokens", "ids")
 
 
 STAGES = [
