@@ -11,7 +11,7 @@ listing's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.functions.columns import flag_to_int, parse_money
@@ -95,3 +95,22 @@ def monthly_availability(calendar: DataFrame) -> DataFrame:
         F.avg("available_flag").cast("double").alias("share_available"),
         F.avg("price_value").alias("mean_price"),
         F.max("price_value").alias("max_price"))
+
+
+def free_stretches(calendar: DataFrame) -> DataFrame:
+    """Each listing's longest runs of free nights on consecutive dates, and whether some stay fits into them.
+
+    A night is free if any of its rows is available; its minimum stay is the smallest among those rows. A stay
+    fits if some night's minimum is no more than the nights from there to the end. Rows are folded to one per
+    night before the shuffle, so a listing comes to its task with no more rows than there are dates.
+    """
+    nights = calendar.where((F.col("available") == "t") & F.col("date").isNotNull()).groupBy("listing_id", "date").agg(
+        F.min("minimum_nights").alias("minimum"))
+    # Within a run, the date and the row number grow together.
+    place = F.row_number().over(Window.partitionBy("listing_id").orderBy("date"))
+    earliest_end = F.datediff("date", F.lit("1970-01-01").cast("date")) + F.col("minimum") - 1
+    runs = nights.withColumn("run", F.date_sub("date", place)).groupBy("listing_id", "run").agg(
+        F.min("date").alias("first_night"), F.max("date").alias("last_night"), F.count("*").cast("int").alias("nights"),
+        F.min(earliest_end).alias("earliest_end"))
+    fits = F.col("earliest_end") <= F.datediff("last_night", F.lit("1970-01-01").cast("date"))
+    return runs.select("listing_id", "first_night", "last_night", "nights", F.coalesce(fits, F.lit(False)).alias("bookable"))

@@ -10,11 +10,14 @@ side by side.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -317,38 +320,46 @@ def draw_settings(n_draws: int, seed: int) -> list[BoostingSettings]:
             for _ in range(n_draws)]
 
 
-def hyperparameter_search_job(spark: SparkSession, data_dir: str, seed: int = 42, n_draws: int = 30,
-                              n_folds: int = 5, output_dir: str | None = None) -> DataFrame:
-    """Random search of boosting settings by k-fold MAE on the training split; best refitted.
+def hyperparameter_search_job(spark: SparkSession, data_dir: str, seed: int = 42, draws: list[BoostingSettings] | None = None,
+                              n_folds: int = 5, output_dir: str | None = None, parallel_fits: int = 16) -> DataFrame:
+    """Random search of boosting settings by k-fold MAE on the training split; the best are refitted on all of it and saved.
 
-    Folds come from the MD5 of '<seed>:fold:<id>', so they are fixed by the seed
-    and independent of partitioning. Every (draw, fold) fit is independent and
-    runs from the thread pool.
+    ``draws`` defaults to 30 random settings. Each fit's error is written as soon as it is known. A search that
+    was stopped, in this session or another, goes on from there when it is started again with the same draws,
+    folds and training rows and the same output folder. Folds come from the MD5 of '<seed>:fold:<id>', so they
+    are fixed by the seed and independent of partitioning.
     """
+    draws = draws or draw_settings(30, seed)
     build = FeatureBuild(spark, data_dir, BuildSettings(output_dir=output_dir))
-    train = training_rows(build.assembled())
     digest = F.md5(F.concat(F.lit(f"{seed}:fold:"), F.col("id").cast("string")))
-    train = train.withColumn("fold", (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % n_folds)
-                             .cast("int")).persist()
-    draws = draw_settings(n_draws, seed)
-
-    def score(task):
-        d, k = task
-        m = models.fit_boosting(train.where(F.col("fold") != k), draws[d])
-        held = m.predict(train.where(F.col("fold") == k))
-        return d, k, held.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
-
-    results = _parallel(score, [(d, k) for d in range(n_draws) for k in range(n_folds)], workers=8)
-    cv = {}
-    for d, _, mae in results:
-        cv.setdefault(d, []).append(mae)
-    cv_mae = {d: sum(v) / len(v) for d, v in cv.items()}
-    best = min(cv_mae, key=lambda d: (cv_mae[d], d))
-    refit = models.fit_boosting(train, draws[best])
-    refit.save(spark, new_run_dir(spark, "models/hyperparameter_search_best", output_dir))
+    fold = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % n_folds).cast("int")
+    train = training_rows(build.assembled()).withColumn("fold", fold).persist()
+    rows = train.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "label", vector_to_array("features")))).first()
+    search = hashlib.sha256(repr((draws, seed, n_folds, *rows)).encode()).hexdigest()[:16]
+    folder = storage.table_dir(spark, f"hyperparameter_search/{search}", output_dir)
+    schema = "draw int, fold int, mae double"
+
+    def known() -> list:
+        """Errors of all finished fits."""
+        done = storage.complete_folders(spark, folder)
+        return spark.read.schema(schema).parquet(*done).collect() if done else []
+
+    def score(task: tuple[int, int]) -> None:
+        draw, k = task
+        model = models.fit_boosting(train.where(F.col("fold") != k), draws[draw])
+        held = model.predict(train.where(F.col("fold") == k))
+        error = held.agg(F.lit(draw).alias("draw"), F.lit(k).alias("fold"), F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"))
+        error.write.parquet(f"{folder}/{draw}-{k}-{uuid.uuid4().hex[:12]}")
+
+    done = {(r.draw, r.fold) for r in known()}
+    filled = [r.fold for r in train.select("fold").distinct().collect()]  # few rows can leave a fold empty
+    _parallel(score, [(d, k) for d in range(len(draws)) for k in sorted(filled) if (d, k) not in done], parallel_fits)
+    errors = {(r.draw, r.fold): r.mae for r in known()}
+    cv_mae = [sum(errors[d, k] for k in sorted(filled)) / len(filled) for d in range(len(draws))]
+    best = min(range(len(draws)), key=lambda d: (cv_mae[d], d))
+    models.fit_boosting(train, draws[best]).save(spark, new_run_dir(spark, "models/hyperparameter_search_best", output_dir))
     train.unpersist()
     build.release()
-    rows = [(d + 1, s.n_trees, s.learning_rate, s.max_depth, s.subsample, cv_mae[d], d == best)
-            for d, s in enumerate(draws)]
-    return spark.createDataFrame(rows, "draw int, n_trees int, learning_rate double, max_depth int, "
-                                       "subsample double, cv_mae double, is_best boolean")
+    return spark.createDataFrame(
+        [(d + 1, s.n_trees, s.learning_rate, s.max_depth, s.subsample, cv_mae[d], d == best) for d, s in enumerate(draws)],
+        "draw int, n_trees int, learning_rate double, max_depth int, subsample double, cv_mae double, is_best boolean")
