@@ -161,3 +161,36 @@ def best_feature_set(ablation: DataFrame, model: str) -> DataFrame:
     test = ablation.where(F.col("split") == "test")
     best = test.orderBy(F.col("mae").asc(), F.col("set_order").asc()).limit(1)
     return best.select(F.lit(model).alias("model"), "feature_set", "mae")
+
+
+#: Listings that the errors of one price band are learned from, at least, and the most bands.
+BAND_ROWS = 200
+BANDS = 10
+#: The rank error of a quantile is one in this many.
+QUANTILE_ACCURACY = 10_000
+
+
+def prediction_intervals(fair: DataFrame, coverage: float = 0.9) -> DataFrame:
+    """Add ``lower`` and ``upper`` to out-of-fold predictions (id, fold, price, fair_price).
+
+    The range runs between two quantiles of the errors that predictions of about the same height had in all other
+    folds, so it is wider where prices are harder to predict, and a listing's own error never counts. Quantiles
+    are merged from sketches of bounded size. Where no other fold has such a prediction, errors of all heights
+    count; if there are none at all, the range is the prediction itself.
+    """
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    bands = min(BANDS, max(1, fair.count() // BAND_ROWS))
+    shares = [k / bands for k in range(1, bands)]
+    edges = (fair.agg(F.percentile_approx("fair_price", shares, QUANTILE_ACCURACY)).first()[0] or []) if shares else []
+    band = sum((F.when(F.col("fair_price") >= edge, 1).otherwise(0) for edge in edges), F.lit(0))
+    rows = fair.withColumn("band", band)
+    folds = sorted(r.fold for r in rows.select("fold").distinct().collect())
+    # Each error counts for all folds but its own.
+    errors = rows.select("band", (F.col("price") - F.col("fair_price")).alias("error"), "fold", F.explode(F.lit(folds or [0])).alias("for_fold")).where("fold != for_fold")
+
+    def quantiles(keys: list[str], name: str) -> DataFrame:
+        return errors.groupBy(*keys).agg(F.percentile_approx("error", tails, QUANTILE_ACCURACY).alias(name)).withColumnRenamed("for_fold", "fold")
+
+    known = rows.join(quantiles(["for_fold", "band"], "own"), ["fold", "band"], "left").join(quantiles(["for_fold"], "any"), "fold", "left")
+    bounds = [F.col("fair_price") + F.coalesce(F.get("own", F.lit(k)), F.get("any", F.lit(k)), F.lit(0.0)) for k in (0, 1)]
+    return known.select("id", "fold", "price", "fair_price", bounds[0].alias("lower"), bounds[1].alias("upper"))

@@ -1,12 +1,13 @@
-"""Jobs that use the price model on the market: fair prices and model drift."""
+"""Jobs that use the price model on the market: fair prices, how sure they are, where they are off, and model drift."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightrate import storage
 from nightrate.functions.columns import parse_money
-from nightrate.operators import listings, location, matrix, models, neighbours, spatial
+from nightrate.operators import evaluation, hotspots, listings, location, matrix, models, neighbours, spatial
 from nightrate.operators.models import BoostingSettings
 from nightrate.operators.ranking import ranked
 from nightrate.plans.model_jobs import _parallel, fit_on, save_bundle
@@ -27,14 +28,12 @@ def comparable_listings_job(spark: SparkSession, data_dir: str, k: int = 10) ->
     return neighbours.nearest_listings(listings.keep_under_cap(read_table(spark, data_dir, "listings")), k)
 
 
-def fair_price_report_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
-                          output_dir: str | None = None) -> DataFrame:
-    """Every listing's price under a model that never saw it, underpriced ones first in each district.
+def _fair_prices(build: FeatureBuild, boosting: BoostingSettings | None) -> DataFrame:
+    """id, fold, price and fair_price of every listing, by a model that never saw it.
 
     Each fold (by a digest of the id) is priced by a boosted model whose scaling, fills and trees
     come from the other folds. Calendar features would repeat the listing's own price and are left out.
     """
-    build = FeatureBuild(spark, data_dir, BuildSettings(feature_set="With Reviews", output_dir=output_dir))
     fold = F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), F.col("id").cast("string"))), 1, 8), 16, 10).cast("long")
     rows = build.wide().withColumn("fold", (fold % FOLDS + 1).cast("int"))
     indicators = build.indicators()
@@ -51,15 +50,41 @@ def fair_price_report_job(spark: SparkSession, data_dir: str, boosting: Boosting
     fair = parts[0]
     for part in parts[1:]:
         fair = fair.union(part)
+    return fair.select("id", "fold", "price", F.col("prediction").alias("fair_price"))
+
+
+def fair_price_report_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
+                          output_dir: str | None = None) -> DataFrame:
+    """Every listing's price under a model that never saw it, underpriced ones first in each district."""
+    build = FeatureBuild(spark, data_dir, BuildSettings(feature_set="With Reviews", output_dir=output_dir))
     districts = spatial.attach_district(build.table("listings").select("id", "neighbourhood_cleansed"),
                                         build.table("neighbourhoods")).select("id", "neighbourhood_group")
-    report = fair.join(districts, "id").select(
-        "id", "neighbourhood_group", "fold", "price", F.col("prediction").alias("fair_price"),
-        (F.col("prediction") - F.col("price")).alias("gap"))
+    report = _fair_prices(build, boosting).join(districts, "id").select(
+        "id", "neighbourhood_group", "fold", "price", "fair_price", (F.col("fair_price") - F.col("price")).alias("gap"))
     return ranked(report, "neighbourhood_group", [F.col("gap").desc(), F.col("id").asc()], "district_rank",
                   "fair_price_report", output_dir)
 
 
+def _stored_fair_prices(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None, output_dir: str | None) -> DataFrame:
+    build = FeatureBuild(spark, data_dir, BuildSettings(feature_set="With Reviews", output_dir=output_dir))
+    return spark.read.parquet(storage.write_snapshot(_fair_prices(build, boosting), "fair_prices", output_dir))
+
+
+def price_intervals_job(spark: SparkSession, data_dir: str, coverage: float = 0.9, boosting: BoostingSettings | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Every listing's fair price with the range that should hold its real price with the given chance."""
+    return evaluation.prediction_intervals(_stored_fair_prices(spark, data_dir, boosting, output_dir), coverage)
+
+
+def price_hot_spots_job(spark: SparkSession, data_dir: str, seed: int = 42, boosting: BoostingSettings | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Places where listings cost more or less than their features explain, beyond what chance would give."""
+    places = read_table(spark, data_dir, "listings").where("latitude is not null and longitude is not null").select("id", "latitude", "longitude")
+    excess = _stored_fair_prices(spark, data_dir, boosting, output_dir).join(places, "id").select(
+        "id", "latitude", "longitude", (F.col("price") - F.col("fair_price")).alias("excess"))
+    return hotspots.hot_spots(excess, seed=seed)
+
+
 def price_model_drift_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
                           output_dir: str | None = None) -> DataFrame:
     """Monthly error of the boosted model on prices seen in later re-scrapes, per split of the listing.
