@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightrate import storage
 from nightrate.functions.columns import parse_money
 from nightrate.operators import evaluation, hotspots, listings, location, matrix, models, neighbours, spatial
+from nightrate.operators.borders import neighbourhood_borders
 from nightrate.operators.models import BoostingSettings
 from nightrate.operators.ranking import ranked
 from nightrate.plans.model_jobs import _parallel, fit_on, save_bundle
@@ -23,6 +24,16 @@ def listing_neighbourhood_repair_job(spark: SparkSession, data_dir: str) -> Data
         "listings", "neighbourhoods", "neighbourhood_shapes")])
 
 
+def neighbourhood_borders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhoods that border each other, the border's length and the median prices on both sides."""
+    kept = listings.keep_under_cap(read_table(spark, data_dir, "listings"))
+    borders = neighbourhood_borders(read_table(spark, data_dir, "neighbourhood_shapes"))
+    for side in "ab":
+        prices = kept.groupBy(F.col("neighbourhood_cleansed").alias(f"neighbourhood_{side}")).agg(F.median("price_value").alias(f"median_price_{side}"))
+        borders = borders.join(prices, f"neighbourhood_{side}", "left")
+    return borders.select("neighbourhood_a", "neighbourhood_b", "border_km", "median_price_a", "median_price_b")
+
+
 def comparable_listings_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` nearest listings of the same room type for every listing under the price cap, with their prices."""
     return neighbours.nearest_listings(listings.keep_under_cap(read_table(spark, data_dir, "listings")), k)
