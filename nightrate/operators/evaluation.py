@@ -116,9 +116,8 @@ def error_kde(pairs: DataFrame, groups: list[str] | None = None, points: int = 2
     """Gaussian density of e on ``points`` grid points, scaled to histogram counts.
 
     Bandwidth ``h = s·n^(−1/5)`` (s the sample deviation); grid from min e to
-    max e inclusive. Each error row computes its kernel at every grid point as
-    an array, the arrays are exploded and summed per grid point with
-    map-side partial sums, so the shuffle carries ``points`` rows per task.
+    max e inclusive. One aggregation sums the kernels at all grid points, so the
+    shuffle carries one row per group and task.
     Groups with fewer than two errors or no spread have no curve.
     """
     errors, keys, synthetic = _grouped(pairs, groups)
@@ -128,14 +127,12 @@ def error_kde(pairs: DataFrame, groups: list[str] | None = None, points: int = 2
                        (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h")))
     step = (F.col("e_max") - F.col("e_min")) / (points - 1)
 
-    def kernel(j):
-        x = F.col("e_min") + j * step
-        return F.exp(-F.pow(x - F.col("e"), 2) / (2 * F.col("h") * F.col("h")))
+    def kernel(j: int):
+        distance = F.col("e_min") + j * step - F.col("e")
+        return F.exp(-distance * distance / (2 * F.col("h") * F.col("h")))
 
-    per_row = errors.join(F.broadcast(summary), keys).select(
-        *keys, F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(points - 1)), kernel))
-        .alias("j", "kv"))
-    sums = per_row.groupBy(*keys, "j").agg(F.sum("kv").alias("ksum"))
+    totals = errors.join(F.broadcast(summary), keys).groupBy(*keys).agg(*[F.sum(kernel(j)).alias(f"at{j}") for j in range(points)])
+    sums = totals.select(*keys, F.posexplode(F.array(*[f"at{j}" for j in range(points)])).alias("j", "ksum"))
     joined = sums.join(F.broadcast(summary), keys)
     density = F.col("ksum") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     out = joined.select(
