@@ -112,12 +112,16 @@ def error_histogram(pairs: DataFrame, groups: list[str] | None = None) -> DataFr
     return out.drop("__all") if synthetic else out
 
 
+#: Grid points that one row sums the kernels of.
+GRID_BLOCK = 20
+
+
 def error_kde(pairs: DataFrame, groups: list[str] | None = None, points: int = 200) -> DataFrame:
     """Gaussian density of e on ``points`` grid points, scaled to histogram counts.
 
     Bandwidth ``h = s·n^(−1/5)`` (s the sample deviation); grid from min e to
-    max e inclusive. One aggregation sums the kernels at all grid points, so the
-    shuffle carries one row per group and task.
+    max e inclusive. Kernels are summed before the shuffle, which carries
+    ``points`` sums per group and task.
     Groups with fewer than two errors or no spread have no curve.
     """
     errors, keys, synthetic = _grouped(pairs, groups)
@@ -127,12 +131,16 @@ def error_kde(pairs: DataFrame, groups: list[str] | None = None, points: int = 2
                        (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h")))
     step = (F.col("e_max") - F.col("e_min")) / (points - 1)
 
-    def kernel(j: int):
+    def kernel(j):
         distance = F.col("e_min") + j * step - F.col("e")
         return F.exp(-distance * distance / (2 * F.col("h") * F.col("h")))
 
-    totals = errors.join(F.broadcast(summary), keys).groupBy(*keys).agg(*[F.sum(kernel(j)).alias(f"at{j}") for j in range(points)])
-    sums = totals.select(*keys, F.posexplode(F.array(*[f"at{j}" for j in range(points)])).alias("j", "ksum"))
+    # One aggregation with a sum for every grid point is too large for Spark to compile, so the grid is dealt in blocks.
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(points - 1), F.lit(GRID_BLOCK))).alias("first")
+    totals = errors.join(F.broadcast(summary), keys).select("*", blocks).groupBy(*keys, "first").agg(
+        *[F.sum(kernel(F.col("first") + i)).alias(f"at{i}") for i in range(GRID_BLOCK)])
+    sums = totals.select(*keys, "first", F.posexplode(F.array(*[f"at{i}" for i in range(GRID_BLOCK)])).alias("i", "ksum")) \
+        .withColumn("j", F.col("first") + F.col("i")).where(F.col("j") < points).drop("first", "i")
     joined = sums.join(F.broadcast(summary), keys)
     density = F.col("ksum") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     out = joined.select(

@@ -120,30 +120,33 @@ class PriceModel:
         return PriceModel(meta["kind"], loader.load(f"{path}/mllib"), meta["offset"])
 
 
-def _tsqr(rows: DataFrame, width: int, fan_in: int = 64) -> np.ndarray:
-    """R of the tall matrix held in ``rows`` (columns c0..), by a two-level TSQR.
+def _tsqr(rows: DataFrame, mean: np.ndarray, fan_in: int = 64) -> np.ndarray:
+    """R of the tall matrix held in ``rows`` (one array column, row) less ``mean``, by a two-level TSQR.
 
     The per-partition step is a closure that imports only NumPy and pandas,
     so it ships to Python workers by value and needs no library installed there.
     """
-    schema = ", ".join(f"c{i} double" for i in range(width))
-
-    def r_factor(batches):
-        import numpy
-        import pandas
-        r = numpy.zeros((0, width))
-        for batch in batches:
-            r = numpy.linalg.qr(numpy.vstack([r, batch.to_numpy(dtype=float)]), mode="r")
-        if len(r):
-            yield pandas.DataFrame(r, columns=[f"c{i}" for i in range(width)])
-
-    stage = rows.mapInPandas(r_factor, schema)
+    width = len(mean)
+
+    def r_factor(centre):
+        def run(batches):
+            import numpy
+            import pandas
+            r = numpy.zeros((0, width))
+            for batch in batches:
+                if len(batch):
+                    r = numpy.linalg.qr(numpy.vstack([r, numpy.vstack(batch["row"].to_numpy()) - centre]), mode="r")
+            if len(r):
+                yield pandas.DataFrame({"row": list(r)})
+        return run
+
+    stage = rows.mapInPandas(r_factor(mean), "row array<double>")
     n_parts = stage.rdd.getNumPartitions()
     while n_parts > fan_in:
         n_parts = max(1, n_parts // fan_in)
         # Only R factors are shuffled; coalescing would shrink the first step to as few tasks.
-        stage = stage.repartition(n_parts).mapInPandas(r_factor, schema)
-    stacked = np.asarray(stage.collect(), dtype=float).reshape(-1, width)
+        stage = stage.repartition(n_parts).mapInPandas(r_factor(np.zeros(width)), "row array<double>")
+    stacked = np.array([r.row for r in stage.collect()], dtype=float).reshape(-1, width)
     return np.linalg.qr(stacked, mode="r") if len(stacked) else np.zeros((0, width))
 
 
@@ -158,11 +161,8 @@ def fit_linear(train: DataFrame, reg_param: float = 0.0) -> PriceModel:
     stats = v.select(Summarizer.metrics("mean", "count").summary(F.col("v")).alias("s")).first()["s"]
     mean = stats["mean"].toArray()
     n = int(stats["count"])
-    width = len(mean)
-    p = width - 1
-    arr = vector_to_array("v")
-    cols = [(F.get(arr, i) - F.lit(float(mean[i]))).alias(f"c{i}") for i in range(width)]
-    r = _tsqr(v.select(*cols), width)
+    p = len(mean) - 1
+    r = _tsqr(v.select(vector_to_array("v").alias("row")), mean)
     rxx, rxy = r[:, :p], r[:, p]
     if reg_param:
         rxx = np.vstack([rxx, np.sqrt(reg_param * n) * np.eye(p)])

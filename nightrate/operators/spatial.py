@@ -3,9 +3,8 @@
 Boundaries arrive as GeoJSON coordinate text per feature. They are parsed with
 ``from_json`` and exploded into a table of rings; area and centroid are planar
 shoelace sums computed with array functions, one row per ring, then summed
-per neighbourhood. Geometry and the district dimension are per-city tables of
-a few hundred rows: they are joined to listings with a broadcast only after
-their row count is checked (``small_side``), and by a shuffle join otherwise.
+per neighbourhood. Geometry and the district dimension are joined to listings by
+plain joins: Spark broadcasts them if they turn out to be small.
 
 Area convention of the listing features: a Polygon counts its outer ring
 only; a MultiPolygon counts every ring of every polygon as a solid polygon
@@ -23,25 +22,10 @@ from nightrate.functions.columns import haversine_km
 
 KM_PER_DEGREE = 111.0
 POLYGON_TYPES = ["Polygon", "MultiPolygon"]
-# Dimensions up to this many rows are materialised once and broadcast to the listing joins.
-MAX_BROADCAST_ROWS = 100_000
 
 _RING = "array<array<double>>"
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A small dimension, materialised once and broadcast, or ``df`` itself when large.
-
-    At most ``max_rows + 1`` rows are fetched to check the size. A dimension
-    within the bound becomes a local table (so later jobs do not recompute its
-    lineage) marked for broadcast; a larger one is left to a shuffle join.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 def usable_features(shapes: DataFrame) -> DataFrame:
     """One feature per neighbourhood name: polygons only, named, last feature wins."""
     named = shapes.where(F.col("geom_type").isin(POLYGON_TYPES) & F.col("neighbourhood").isNotNull())
@@ -162,8 +146,7 @@ def attach_district(listings: DataFrame, neighbourhoods: DataFrame | None) -> Da
     """
     if neighbourhoods is None:
         return listings.withColumn("neighbourhood_group", F.col("neighbourhood_cleansed"))
-    dim = small_side(unique_dimension(neighbourhoods)).withColumnRenamed(
-        "neighbourhood", "__dim_name")
+    dim = unique_dimension(neighbourhoods).withColumnRenamed("neighbourhood", "__dim_name")
     return (listings.join(dim, listings["neighbourhood_cleansed"] == dim["__dim_name"], "left")
             .drop("__dim_name"))
 
@@ -176,8 +159,7 @@ def listings_per_neighbourhood(kept: DataFrame) -> DataFrame:
 
 def attach_geometry(kept: DataFrame, geometry: DataFrame) -> DataFrame:
     """Add raw ``area_km2``, ``centroid_lat``, ``centroid_lon`` and ``matched`` by exact name."""
-    geo = small_side(geometry.select(
-        F.col("neighbourhood").alias("__geo_name"), "area_km2", "centroid_lat", "centroid_lon"))
+    geo = geometry.select(F.col("neighbourhood").alias("__geo_name"), "area_km2", "centroid_lat", "centroid_lon")
     joined = kept.join(geo, kept["neighbourhood_cleansed"] == geo["__geo_name"], "left")
     return joined.withColumn("matched", F.col("__geo_name").isNotNull()).drop("__geo_name")
 

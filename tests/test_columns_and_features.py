@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from nightrate.functions.columns import (clean_text, flag_to_int, haversine_km, parse_date,
                                          parse_money, assign_split)
-from nightrate.operators import calendar, evaluation, reviews
+from nightrate.operators import calendar, evaluation, matrix, reviews
 from nightrate.operators.sentiment import score_reviews
 from nightrate.plans import feature_jobs
 
@@ -201,3 +201,13 @@ def test_baseline_has_a_row_for_an_empty_split(spark):
     pairs = spark.createDataFrame([("train", 1.0, 2.0), ("train", 2.0, 2.0)], "split string, label double, prediction double")
     got = {r.split: r for r in feature_jobs.baseline_metrics(pairs).collect()}
     assert (got["train"].n, got["all"].n, got["test"].n) == (2, 2, 0) and got["test"].r2 is None and got["test"].mae is None
+
+
+def test_gaps_of_the_scaled_matrix_get_the_median(spark):
+    rows = [(1, 2.0, None), (2, None, None), (3, 4.0, None), (4, 12.0, None), (5, None, None)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    prep = matrix.fit_matrix_prep(df, ["a", "b"], [], "all")
+    spread = (sum((x - 6) ** 2 for x in (2, 4, 12)) / 3) ** 0.5
+    got = {r.id: (r.a, r.b) for r in df.select("id", prep.filled("a").alias("a"), prep.filled("b").alias("b")).collect()}
+    for i, value in {1: 2, 2: 4, 3: 4, 4: 12, 5: 4}.items():
+        assert math.isclose(got[i][0], (value - 6) / spread) and got[i][1] is None
