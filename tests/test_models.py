@@ -83,7 +83,7 @@ def test_forest_predictions_within_label_range(spark):
 
 def test_least_squares_over_many_partitions(spark):
     rng = np.random.default_rng(8)
-    x = rng.standard_normal((400, 3))
-    tall = spark.createDataFrame([tuple(map(float, row)) for row in x], "c0 double, c1 double, c2 double").repartition(150)
-    r = models._tsqr(tall, 3)
-    assert np.allclose(r.T @ r, x.T @ x)
+    x = rng.standard_normal((400, 3)) + [1, 20, -3]
+    tall = spark.createDataFrame([(row.tolist(),) for row in x], "row array<double>").repartition(150)
+    r = models._tsqr(tall, x.mean(axis=0))
+    assert np.allclose(r.T @ r, (x - x.mean(axis=0)).T @ (x - x.mean(axis=0)))
