@@ -22,7 +22,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: in
     """
     labels = labels.where(F.col(label).isNotNull() & ~in_test_third()).select("doc_id", F.col(label).cast("int").alias("label"))
     share = min(1.0, max_docs / max(1, labels.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    chosen = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < F.lit(share * 2**53)
     return docs.where(chosen & ~in_test_third()).select("doc_id", "text").join(labels.where(chosen), "doc_id")
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from nightrate.llm import setsketch
-from nightrate.llm.exact_copies import exact_copies
+from nightrate.llm.exact_copies import exact_copies, merge_runs
 from nightrate.llm.near_copies import near_copies
 from nightrate.llm.near_vectors import MISS, hash_plan, near_vectors
 from rows import SCHEMA, documents, smallest_reachable, words_of
@@ -23,6 +23,17 @@ def test_exact_copies_match_brute_force(spark):
         assert r.text_sha256 == hashlib.sha256(normal[r.doc_id].encode()).hexdigest()
 
 
+def test_runs_merge_in_order(spark):
+    """Many runs with shared digests come out as one entry each, and Spark keeps the sort that merging needs."""
+    runs = spark.range(0, 6000, 1, 30).selectExpr(
+        "cast(id % 30 as int) as run", "sha2(cast(id % 700 as string), 256) as text_sha256", "id % 7 as second_hash", "id as keep_id", "1L as group_size")
+    merged = merge_runs(runs, 30, fan_in=3)
+    assert "Sort [" in merged._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.text_sha256: (r.keep_id, r.group_size) for r in merged.collect()}
+    assert merged.count() == 700 and got == {
+        hashlib.sha256(str(k).encode()).hexdigest(): (k, len(range(k, 6000, 700))) for k in range(700)}
+
+
 @pytest.mark.parametrize("width", [4, 5])
 def test_near_copies_match_brute_force(spark, width):
     rows = documents()
