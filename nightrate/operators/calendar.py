@@ -97,6 +97,12 @@ def monthly_availability(calendar: DataFrame) -> DataFrame:
         F.max("price_value").alias("max_price"))
 
 
+def nightly_prices(calendar: DataFrame) -> DataFrame:
+    """The exact median price of each listing's nights; null for nights without a price."""
+    return (calendar_day_values(calendar).where("date is not null").groupBy("listing_id", "date")
+            .agg(F.median("price_value").alias("asked_price")))
+
+
 def free_stretches(calendar: DataFrame) -> DataFrame:
     """Each listing's longest runs of free nights on consecutive dates, and whether some stay fits into them.
 

@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomForestRegressionModel,
+from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, RandomForestRegressionModel,
                                    RandomForestRegressor)
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -197,6 +197,23 @@ def fit_boosting(train: DataFrame, settings: BoostingSettings = BoostingSettings
     return PriceModel("gb", gbt.fit(centred), float(mean))
 
 
+def date_effects(changes: DataFrame, dates: DataFrame, depth: int = 5) -> DataFrame:
+    """How far prices of a date are above or below a listing's usual ones, for all ``dates``.
+
+    ``changes`` has any number of rows (date, change, nights): the sum of changes seen over so many nights. A
+    regression tree over the weekday and the day of the year evens out dates with few nights; it also covers
+    dates without any. Without any changes, all effects are 0.
+    """
+    def with_features(df: DataFrame) -> DataFrame:
+        return df.withColumn("features", array_to_vector(F.array(F.weekday("date").cast("double"), F.dayofyear("date").cast("double"))))
+
+    daily = with_features(changes.groupBy("date").agg((F.sum("change") / F.sum("nights")).alias("label"), F.sum("nights").cast("double").alias("nights")))
+    if daily.isEmpty():
+        return dates.select("date", F.lit(0.0).alias("effect"))
+    tree = DecisionTreeRegressor(maxDepth=depth, minWeightFractionPerNode=0.02, weightCol="nights", predictionCol="effect").fit(daily)
+    return tree.transform(with_features(dates)).select("date", "effect")
+
+
 def fit_model(kind: str, train: DataFrame, boosting: BoostingSettings | None = None,
               forest: ForestSettings | None = None) -> PriceModel:
     kind = model_kind(kind)

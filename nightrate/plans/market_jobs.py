@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate import storage
 from nightrate.functions.columns import parse_money
-from nightrate.operators import evaluation, hotspots, listings, location, matrix, models, neighbours, spatial
+from nightrate.operators import calendar, evaluation, hotspots, listings, location, matrix, models, neighbours, spatial
 from nightrate.operators.borders import neighbourhood_borders
-from nightrate.operators.models import BoostingSettings
+from nightrate.operators.explanations import explain
+from nightrate.operators.matrix import MatrixPrep
+from nightrate.operators.models import BoostingSettings, PriceModel
 from nightrate.operators.ranking import ranked
 from nightrate.plans.model_jobs import _parallel, fit_on, save_bundle
 from nightrate.plans.pipeline import BuildSettings, FeatureBuild
@@ -39,28 +44,34 @@ def comparable_listings_job(spark: SparkSession, data_dir: str, k: int = 10) ->
     return neighbours.nearest_listings(listings.keep_under_cap(read_table(spark, data_dir, "listings")), k)
 
 
-def _fair_prices(build: FeatureBuild, boosting: BoostingSettings | None) -> DataFrame:
-    """id, fold, price and fair_price of every listing, by a model that never saw it.
+def _fold_of(column: str) -> Column:
+    """The fold (from 1) that a listing belongs to, by a digest of its id."""
+    digest = F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), F.col(column).cast("string"))), 1, 8), 16, 10).cast("long")
+    return (digest % FOLDS + 1).cast("int")
 
-    Each fold (by a digest of the id) is priced by a boosted model whose scaling, fills and trees
-    come from the other folds. Calendar features would repeat the listing's own price and are left out.
-    """
-    fold = F.conv(F.substring(F.md5(F.concat(F.lit("fold:"), F.col("id").cast("string"))), 1, 8), 16, 10).cast("long")
-    rows = build.wide().withColumn("fold", (fold % FOLDS + 1).cast("int"))
-    indicators = build.indicators()
 
+def _by_fold(rows: DataFrame, indicators: list[str], boosting: BoostingSettings | None,
+             outcome: Callable[[PriceModel, MatrixPrep, DataFrame], DataFrame]) -> DataFrame:
+    """``outcome`` of each fold of ``rows`` under a boosted model that never saw it.
+
+    The model's scaling, fills and trees come from the other folds. It predicts the column label, or else
+    price. Calendar features would repeat the listing's own price and are left out.
+    """
     def priced(k: int) -> DataFrame:
         others = rows.where(F.col("fold") != k)
         prep = matrix.fit_matrix_prep(others, matrix.feature_set_numeric("With Reviews"), indicators, "all")
         train = prep.transform(others).persist()
         model = models.fit_boosting(train, boosting or BoostingSettings())
         train.unpersist()
-        return model.predict(prep.transform(rows.where(F.col("fold") == k), keep=("id", "fold", "price")))
+        return outcome(model, prep, rows.where(F.col("fold") == k))
 
-    parts = _parallel(priced, range(1, FOLDS + 1), FOLDS)
-    fair = parts[0]
-    for part in parts[1:]:
-        fair = fair.union(part)
+    return reduce(DataFrame.union, _parallel(priced, range(1, FOLDS + 1), FOLDS))
+
+
+def _fair_prices(build: FeatureBuild, boosting: BoostingSettings | None) -> DataFrame:
+    """id, fold, price and fair_price of every listing, by a model that never saw it."""
+    fair = _by_fold(build.wide().withColumn("fold", _fold_of("id")), build.indicators(), boosting,
+                    lambda model, prep, own: model.predict(prep.transform(own, keep=("id", "fold", "price"))))
     return fair.select("id", "fold", "price", F.col("prediction").alias("fair_price"))
 
 
@@ -96,6 +107,52 @@ def price_hot_spots_job(spark: SparkSession, data_dir: str, seed: int = 42, boos
     return hotspots.hot_spots(excess, seed=seed)
 
 
+def price_explanations_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
+                           output_dir: str | None = None) -> DataFrame:
+    """How much each feature adds to or takes from a listing's fair price, as Shapley shares.
+
+    A category counts as one feature. base_price plus a listing's contributions is its fair price.
+    """
+    build = FeatureBuild(spark, data_dir, BuildSettings(feature_set="With Reviews", output_dir=output_dir))
+
+    def outcome(model: PriceModel, prep: MatrixPrep, own: DataFrame) -> DataFrame:
+        groups = {name: [k] for k, name in enumerate(prep.numeric)} | {
+            c: [k for k, name in enumerate(prep.feature_names) if k >= len(prep.numeric) and name.startswith(f"{c}_")]
+            for c in listings.CATEGORY_COLUMNS}
+        return explain(model, prep.transform(own, keep=("id", "fold")), list(groups), groups, output_dir)
+
+    explained = _by_fold(build.wide().withColumn("fold", _fold_of("id")), build.indicators(), boosting, outcome)
+    return explained.select("id", "feature", "fold", "contribution", "base_price", F.col("prediction").alias("fair_price"))
+
+
+def nightly_price_recommendations_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
+                                      output_dir: str | None = None) -> DataFrame:
+    """What the market would charge for each listing on each night of its calendar, beside what the host asks.
+
+    A listing's price level comes from a boosted model of the other folds' mean log prices, and the night's
+    rise or fall from those folds' calendars, so no host's own prices shape the recommendation.
+    """
+    build = FeatureBuild(spark, data_dir, BuildSettings(feature_set="With Reviews", output_dir=output_dir))
+    wide = build.wide().withColumn("fold", _fold_of("id"))
+    nights = calendar.nightly_prices(build.table("calendar_days")).join(
+        wide.select(F.col("id").alias("listing_id"), "fold"), "listing_id")
+    nights = spark.read.parquet(storage.write_snapshot(nights, "nightly_prices", output_dir))
+    levels = nights.groupBy(F.col("listing_id").alias("id")).agg(F.avg(F.log1p("asked_price")).alias("level"))
+    rows = wide.join(levels, "id", "left").withColumn("label", F.coalesce("level", F.log1p("price"))).drop("level")
+    rows = spark.read.parquet(storage.write_snapshot(rows, "price_levels", output_dir))
+    level = _by_fold(rows, build.indicators(), boosting,
+                     lambda model, prep, own: model.predict(prep.transform(own, keep=("id",)))).select(
+        F.col("id").alias("listing_id"), F.col("prediction").alias("level"))
+    changes = nights.where("asked_price is not null").join(rows.select(F.col("id").alias("listing_id"), "label"), "listing_id").groupBy("fold", "date").agg(
+        F.sum(F.log1p("asked_price") - F.col("label")).alias("change"), F.count("*").alias("nights"))
+    changes = spark.read.parquet(storage.write_snapshot(changes, "price_changes_by_date", output_dir))
+    dates = nights.select("date").distinct()
+    season = reduce(DataFrame.union, _parallel(lambda k: models.date_effects(
+        changes.where(F.col("fold") != k), dates).withColumn("fold", F.lit(k)), range(1, FOLDS + 1), FOLDS))
+    return nights.join(level, "listing_id").join(season, ["fold", "date"]).select(
+        "listing_id", "date", "fold", "asked_price", F.greatest(F.expm1(F.col("level") + F.col("effect")), F.lit(0.0)).alias("recommended_price"))
+
+
 def price_model_drift_job(spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None,
                           output_dir: str | None = None) -> DataFrame:
     """Monthly error of the boosted model on prices seen in later re-scrapes, per split of the listing.
