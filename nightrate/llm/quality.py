@@ -2,9 +2,12 @@
 
 A line's label depends on its own features, on those of the lines before and
 after it, and on its neighbours' labels. Only documents have known labels, so
-every line of a training document takes the document's. Scoring runs the
-forward-backward algorithm over all lines of a document. The marginal chances of
-good lines, weighted by line length, add up to the document's quality.
+those of the lines are hidden: training takes turns between working out the
+line labels, such that all of a good document is good and most of a bad one is
+bad (posterior regularisation; Ganchev et al., 2010), and fitting the field to
+them. Scoring runs the forward-backward algorithm over all lines of a document.
+The marginal chances of good lines, weighted by line length, add up to the
+document's quality.
 """
 
 from __future__ import annotations
@@ -23,6 +26,10 @@ from nightrate.llm.words import chunks, words_of
 MAX_TRAINING_DOCS = 4_000
 #: Training cuts longer documents into chains of so many lines; scoring doesn't.
 TRAINING_CHAIN = 32
+#: Share of a bad training document's length that is bad, at least.
+MAJORITY = 0.9
+#: How often line labels are worked out anew.
+ROUNDS = 4
 NEWLINE = 0x0A
 
 #: Bytes whose share in a line is a feature.
@@ -114,46 +121,86 @@ class LineModel:
     transition: np.ndarray   # 2 x 2
 
 
+@dataclass
+class TrainingLines:
+    """All lines of the training documents with one label, in chains."""
+    good: bool
+    features: np.ndarray
+    first: np.ndarray    # where chains begin, one more at the end
+    doc: np.ndarray      # of each line, from 0
+    share: np.ndarray    # of each line in its document's length
+    weight: float        # of a line in the fit
+
+    def hidden_labels(self, node: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``chain_marginals`` closest to the given scores under which enough of each document has its label."""
+        if self.good:
+            return np.ones(len(node)), np.array([[0, 0], [0, len(node) - len(self.first) + 1]])
+        push = self.share * np.bincount(self.doc)[self.doc]
+
+        def pushed(strength: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return chain_marginals(node - strength[self.doc] * push, transition, self.first)
+
+        def holds(strength: np.ndarray) -> np.ndarray:
+            return np.bincount(self.doc, self.share * (1 - pushed(strength)[0])) >= MAJORITY
+
+        low, high = np.zeros(self.doc[-1] + 1), np.full(self.doc[-1] + 1, 64.0)
+        high[holds(low)] = 0
+        for _ in range(14):
+            middle = (low + high) / 2
+            enough = holds(middle)
+            low, high = np.where(enough, low, middle), np.where(enough, middle, high)
+        return pushed(high)
+
+
+def fit_lines(groups: list[TrainingLines]) -> LineModel:
+    width = groups[0].features.shape[1]
+
+    def fitted(start: np.ndarray, targets: list[tuple[np.ndarray, np.ndarray]], free: np.ndarray, steps: int) -> np.ndarray:
+        def slope(w: np.ndarray) -> np.ndarray:
+            out = 1e-4 * w
+            for group, (wanted, pairs) in zip(groups, targets):
+                chance, expected = chain_marginals(group.features @ w[:width], w[width:].reshape(2, 2), group.first)
+                out += group.weight * np.append((chance - wanted) @ group.features, (expected - pairs).ravel())
+            return out * free
+        return minimise(slope, start, steps)
+
+    # Each line by its own features first: with its neighbours', a good line in a bad document would pass for bad.
+    everything = np.ones(width + 4)
+    w = fitted(np.zeros(width + 4), [(np.full(len(g.doc), float(g.good)), np.zeros((2, 2))) for g in groups],
+               everything * (np.arange(width + 4) < width // 3), 150)
+    for _ in range(ROUNDS):
+        w = fitted(w, [g.hidden_labels(g.features @ w[:width], w[width:].reshape(2, 2)) for g in groups], everything, 60)
+    return LineModel(w[:width], w[width:].reshape(2, 2))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LineModel:
     """Fit the field to the labels (column quality of ``labels``) of about ``max_docs`` documents.
 
-    Both labels weigh the same. Without any labels, every line is as likely good as bad.
+    Both labels weigh the same. Without any labels, every line is as likely good as bad. Repeated rows count
+    as often as they occur.
     """
     def run(batches):
         for batch in batches:
             for at, part in chunks(batch.column("text")):
-                features, _, first = line_features(part)
-                lines = [features[a:b].astype(np.float32).tobytes() for a, b in zip(first[:-1], first[1:])]
+                features, size, first = line_features(part)
+                rows = np.column_stack((features, size + 1)).astype(np.float32)
+                lines = [rows[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("label").slice(at, len(part)), pa.array(lines, pa.binary())], ["label", "lines"])
 
     rows = map_batches(labelled_sample(docs, labels, "quality", max_docs), run, "label int, lines binary").collect()
     width = 5 + len(KINDS)
-    if not rows:
-        return LineModel(np.zeros(3 * width), np.zeros((2, 2)))
-    lines = [np.frombuffer(r.lines, np.float32).reshape(-1, width) for r in rows]
-    first = np.concatenate(([0], np.cumsum([len(x) for x in lines])))
-    x = with_neighbours(np.concatenate(lines), first)
-    good = np.repeat([float(r.label > 0) for r in rows], np.diff(first))
-    shares = np.array([1 / max((good == k).sum(), 1) for k in (0, 1)])
-    chains = np.concatenate([np.arange(a, b, TRAINING_CHAIN) for a, b in zip(first[:-1], first[1:])] + [first[-1:]])
-    groups = []  # documents of either label have the same label on all lines, so their chains weigh alike
-    for k in (0, 1):
-        own = np.flatnonzero(good[chains[:-1]] == k)
-        if len(own):
-            at = np.concatenate([np.arange(chains[c], chains[c + 1]) for c in own])
-            ends = np.concatenate(([0], np.cumsum(chains[own + 1] - chains[own])))
-            groups.append((k, x[at], ends, shares[k]))
-
-    def slope(w: np.ndarray) -> np.ndarray:
-        out = 1e-4 * w
-        for k, own, ends, share in groups:
-            chance, expected = chain_marginals(own @ w[:-4], w[-4:].reshape(2, 2), ends)
-            expected[k, k] -= len(own) - (len(ends) - 1)
-            out += share * np.append((chance - k) @ own, expected.ravel())
-        return out
-
-    w = minimise(slope, np.zeros(x.shape[1] + 4), steps=150)
-    return LineModel(w[:-4], w[-4:].reshape(2, 2))
+    groups = []
+    for good in (False, True):
+        lines = [np.frombuffer(r.lines, np.float32).reshape(-1, width + 1) for r in rows if (r.label > 0) == good]
+        if lines:
+            table = np.concatenate(lines).astype(float)
+            first = np.concatenate(([0], np.cumsum([len(x) for x in lines])))
+            doc = np.repeat(np.arange(len(lines)), np.diff(first))
+            chains = np.concatenate([np.arange(a, b, TRAINING_CHAIN) for a, b in zip(first[:-1], first[1:])] + [first[-1:]])
+            size = table[:, -1]
+            groups.append(TrainingLines(good, with_neighbours(table[:, :-1], first), chains, doc,
+                                        size / np.bincount(doc, size)[doc], 1 / len(table)))
+    return fit_lines(groups) if groups else LineModel(np.zeros(3 * width), np.zeros((2, 2)))
 
 
 def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
@@ -161,7 +208,7 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 
     Returns doc_id, score (0 to 1, higher is better) and bad_lines (numbers of
     the lines that are rather bad than good, from 0). A null text counts as
-    empty; an empty text is one empty line.
+    empty; an empty text is one empty line. Repeated rows are scored alike.
     """
     def run(batches):
         for batch in batches:

@@ -78,6 +78,17 @@ def test_quality_finds_bad_documents(spark):
     labels = spark.createDataFrame([(k, int(not v)) for k, v in bad.items()], "doc_id long, quality int")
     got = {r.doc_id: r for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
     assert len(got) == 302 and np.mean([(got[k].score < 0.5) == v for k, v in bad.items()]) > 0.98
+    # The plain lines around a bad passage are good ones.
+    assert np.mean([got[k].bad_lines == list(range(1, 9)) for k, v in bad.items() if v]) > 0.95
+
+
+def test_only_the_bad_half_of_a_document_is_bad(spark):
+    """Made-up documents; the first or last half of some is shouted."""
+    docs, bad = labelled(spark, str, lambda s: "\n".join([s.upper().replace(" ", "!! ")] * 8))
+    model = quality.fit_quality(docs, spark.createDataFrame([(k, int(not v)) for k, v in bad.items()], "doc_id long, quality int"))
+    plain, loud = ["stone river walks under light."] * 6, ["STONE!! RIVER!! WALKS!! UNDER!! LIGHT."] * 6
+    halves = spark.createDataFrame([(1, "\n".join(plain + loud), "a"), (2, "\n".join(loud + plain), "b")] * 2, "doc_id long, text string, score string")
+    assert [(r.doc_id, r.bad_lines) for r in quality.score_quality(halves, model).collect()] == [(1, [*range(6, 12)]), (2, [*range(6)])] * 2
 
 
 def test_line_chances_match_all_labellings():
