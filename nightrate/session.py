@@ -11,12 +11,14 @@ from __future__ import annotations
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.nightrate.output.dir"
+_shipping = threading.Lock()
 
 
 def build_session(app_name: str = "nightrate", master: str | None = None,
@@ -77,9 +79,10 @@ def ship_package(spark: SparkSession) -> None:
     """
     package = Path(__file__).parent
     sc = spark.sparkContext
-    if package.is_dir() and not any(path.endswith(f"/{package.name}.zip") for path in sc.listFiles):
-        sc.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp(prefix='nightrate-package-')}/{package.name}", "zip",
-                                         package.parent, package.name))
+    with _shipping:  # jobs in several threads may ask at once, and Spark refuses a second file of that name
+        if package.is_dir() and not any(path.endswith(f"/{package.name}.zip") for path in sc.listFiles):
+            sc.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp(prefix='nightrate-package-')}/{package.name}", "zip",
+                                             package.parent, package.name))
 
 
 def output_root(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Shapley shares equal brute force over all feature orders; recommended prices follow the market, not the host."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import permutations
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from nightrate.operators import explanations
 from nightrate.operators.models import BoostingSettings, date_effects, fit_boosting
 from nightrate.plans import market_jobs
+from nightrate.session import ship_package
 
 
 def output_with_known(nodes, node, x, known):
@@ -57,6 +59,12 @@ def test_every_listing_is_explained(spark, scratch_dir):
     assert np.allclose(one.contribution + one.base_price, one.fair_price, rtol=1e-6)
 
 
+def test_the_package_is_shipped_once(spark):
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda _: ship_package(spark), range(16)))
+    assert sum(path.endswith("/nightrate.zip") for path in spark.sparkContext.listFiles) == 1
+
+
 def test_dates_with_higher_prices_are_found(spark):
     days = spark.range(0, 365).select(F.expr("date_add(date'2025-01-01', cast(id as int))").alias("date"))
     changes = days.where("month(date) != 6").select("date", F.expr("if(weekday(date) >= 4, 4.0, -3.0)").alias("change"), F.lit(10).alias("nights"))
