@@ -4,6 +4,8 @@ import math
 import random
 
 import numpy as np
+import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
@@ -81,6 +83,17 @@ def test_forest_predictions_within_label_range(spark):
     assert math.isclose(imp.sum(), 1.0) and (imp >= 0).all()
 
 
+@pytest.mark.parametrize("fit, estimator", [(models.fit_forest, "RandomForestRegressor"), (models.fit_boosting, "GBTRegressor")])
+def test_rows_of_one_file_are_fitted_by_several_tasks(spark, monkeypatch, fit, estimator):
+    number = F.col("id").cast("double")
+    rows = spark.range(0, 25_000, numPartitions=1).select(array_to_vector(F.array(number)).alias("features"), number.alias("label"))
+    tasks = []
+    monkeypatch.setattr(getattr(models, estimator), "fit", lambda self, train: tasks.append(train.rdd.getNumPartitions()))
+    fit(rows)
+    fit(rows.limit(100).coalesce(1))
+    assert tasks == [2, 1]
+
+
 def test_least_squares_over_many_partitions(spark):
     rng = np.random.default_rng(8)
     x = rng.standard_normal((400, 3)) + [1, 20, -3]
