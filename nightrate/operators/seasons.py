@@ -25,12 +25,16 @@ def deviations(values: np.ndarray) -> np.ndarray:
     That sum is made up of the gaps between neighbouring values, each counted for the values on its smaller side.
     """
     levels = np.unique(values)
-    size = np.arange(1, len(values) + 1) - np.arange(len(values))[:, None]
-    total = np.zeros(size.shape)
+    # The smallest type that holds the counts, so that they stay in the processor's cache.
+    place = np.arange(len(values) + 1).astype(np.min_scalar_type(-len(values) - 1))
+    size = place[1:] - place[:-1, None]
+    total, part = np.zeros(size.shape), np.empty(size.shape)
     for low, high in zip(levels[:-1], levels[1:]):
-        below = np.concatenate(([0], np.cumsum(values <= low)))
+        below = np.append(0, np.cumsum(values <= low)).astype(place.dtype)
         inside = below[1:] - below[:-1, None]
-        total += (high - low) * np.minimum(inside, size - inside)
+        part[:] = np.minimum(inside, size - inside)
+        part *= high - low
+        total += part
     return total
 
 
@@ -46,15 +50,18 @@ def best_cut(values: np.ndarray, strength: float, min_days: int) -> list[int]:
     if n < 2 * min_days or each == 0:
         return [n]
     cost = deviations(values)
-    cost[np.arange(1, n + 1) - np.arange(n)[:, None] < min_days] = np.inf
-    # rest[k][i]: the least deviations of the values from i on in k segments.
-    rest = [np.append(np.full(n, np.inf), 0.0)]
-    totals = [np.inf]
-    while len(rest) <= n // min_days and len(rest) * each <= min(totals):
+    for i in range(n):
+        cost[i, :i + min_days - 1] = np.inf
+    # least[i]: the least cost of the values from i on, in any number of segments.
+    least = np.append(np.full(n, np.inf), 0.0)
+    for i in range(n - min_days, -1, -1):
+        least[i] = each + (cost[i, i + min_days - 1:] + least[i + min_days:]).min()
+    most = least[0] * (1 + TOLERANCE)
+    # rest[k][i]: the least deviations of the values from i on in k segments, up to the first k that costs no more.
+    rest = [np.append(np.full(n, np.inf), 0.0), np.append(cost[:, -1], np.inf)]
+    while rest[-1][0] + each * (len(rest) - 1) > most:
         rest.append(np.append((cost + rest[-1][1:]).min(axis=1), np.inf))
-        totals.append(rest[-1][0] + each * (len(rest) - 1))
-    most = min(totals) * (1 + TOLERANCE)
-    count = int(np.argmax(np.array(totals) <= most))
+    count = len(rest) - 1
     ends, at, spent = [], 0, each * count
     for left in range(count - 1, -1, -1):
         end = int(np.argmax(spent + cost[at] + rest[left][1:] <= most))
