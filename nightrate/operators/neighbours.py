@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrate.functions.columns import haversine_km
+from nightrate.functions.columns import EARTH_RADIUS_KM, haversine_km
 
 # Cubes have edges of 4 / 2^level earth radii; those of the last level are 1.5 m long.
 LEVELS = 24
@@ -54,7 +54,6 @@ def nearest_listings(kept: DataFrame, k: int = 10) -> DataFrame:
     # A cube's diagonal is less than two edges, so the cubes one level up are long enough.
     # Places of kinds with too few listings search the one cube of level 0.
     places = few.join(enough, PLACE, "left").withColumn("level", F.greatest(F.coalesce("enough", F.lit(0)) - 1, F.lit(0)))
-
     steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     around = places.select(*PLACE, "level", *POINT)
     for axis in POINT:
@@ -63,7 +62,11 @@ def nearest_listings(kept: DataFrame, k: int = 10) -> DataFrame:
     searched = few.join(used, "room_type").select(
         "room_type", "level", *cubes, F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"), "listings")
     distance = haversine_km("latitude", "longitude", "to_latitude", "to_longitude")
-    pairs = around.join(searched, keys).select(*PLACE, distance.alias("distance_km"), F.inline("listings"))
+    # The diagonal of the cube that holds more than k listings, one level down, also says how far to look. A centimetre
+    # more covers distances that are equal when rounded. Places of level 0 may have no such cube and look everywhere.
+    diagonal = 2 * 3 ** 0.5 / F.pow(F.lit(2.0), F.col("level"))
+    near = (F.col("level") == 0) | (F.col("distance_km") <= 2 * EARTH_RADIUS_KM * F.asin(F.least(diagonal / 2, F.lit(1.0))) + 1e-5)
+    pairs = around.join(searched, keys).withColumn("distance_km", distance).where(near).select(*PLACE, "distance_km", F.inline("listings"))
     first = Window.partitionBy(*PLACE).orderBy(F.round("distance_km", 6), "id")
     nearest = (pairs.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1).groupBy(*PLACE)
                .agg(F.sort_array(F.collect_list(F.struct("n", "id", "distance_km", "price_value"))).alias("nearest")))
