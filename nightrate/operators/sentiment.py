@@ -67,35 +67,31 @@ def inline_lexicon(lexicon: DataFrame):
 def sentiment_of(text: Column | str, words, intensifiers, negators) -> Column:
     """Sentiment of ``text`` for an inlined lexicon, as one column expression.
 
-    Each token is looked up once (Spark map lookups scan the keys, so the
-    inline plan is kept for small lexicons); a left-to-right ``aggregate`` over
-    the looked-up codes then carries the two previous codes and the running
-    sum and count of word scores, so a comment costs time linear in its length.
+    Most tokens of a comment aren't in the lexicon. Their part is one look into a set of its words; only
+    the others are looked up in the map (which scans its keys), and only words of sentiment are scored, with
+    the codes of the two tokens before them. A comment costs time linear in its length.
     """
     lex = _lexicon_map(words, intensifiers, negators)
-    coded = F.transform(tokens(text), lambda t: F.try_element_at(lex, t))
-    init = F.struct(F.lit(0).alias("c1"), F.lit(0.0).alias("v1"), F.lit(0).alias("c2"),
-                    F.lit(0.0).alias("total"), F.lit(0).alias("n"))
-
-    def step(acc, e):
-        code = F.coalesce(e["code"], F.lit(0))
-        value = F.coalesce(e["value"], F.lit(0.0))
-        boosted = acc["c1"] == INTENSIFIER
-        factor = F.when(boosted, acc["v1"]).otherwise(F.lit(1.0))
-        clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value * factor))
-        before = F.when(boosted, acc["c2"]).otherwise(acc["c1"])
-        score = F.when(before == NEGATOR, clamped * F.lit(-0.5)).otherwise(clamped)
-        hit = code == WORD
-        return F.struct(
-            code.alias("c1"), value.alias("v1"), acc["c1"].alias("c2"),
-            (acc["total"] + F.when(hit, score).otherwise(F.lit(0.0))).alias("total"),
-            (acc["n"] + F.when(hit, F.lit(1)).otherwise(F.lit(0))).alias("n"),
-        )
-
-    def finish(acc):
-        return F.when(acc["n"] > 0, acc["total"] / acc["n"]).otherwise(F.lit(0.0))
-
-    return F.aggregate(coded, init, step, finish)
+    known = [w for w, _ in [*words, *intensifiers, *negators]]
+    coded = F.transform(tokens(text), lambda t: F.when(t.isin(known), F.try_element_at(lex, t)))
+
+    def mean_score(codes):
+        def score(e, i):
+            last, second_last = F.get(codes, i - 1), F.get(codes, i - 2)
+            boosted = last["code"] == INTENSIFIER
+            factor = F.when(boosted, last["value"]).otherwise(F.lit(1.0))
+            clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), e["value"] * factor))
+            before = F.when(boosted, second_last["code"]).otherwise(last["code"])
+            return F.when(before == NEGATOR, clamped * F.lit(-0.5)).otherwise(clamped)
+
+        scores = F.filter(F.transform(codes, lambda e, i: F.when(e["code"] == WORD, score(e, i))), lambda s: s.isNotNull())
+        return F.aggregate(
+            scores, F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n")),
+            lambda acc, s: F.struct((acc["total"] + s).alias("total"), (acc["n"] + F.lit(1)).alias("n")),
+            lambda acc: F.when(acc["n"] > 0, acc["total"] / acc["n"]).otherwise(F.lit(0.0)))
+
+    # As the element of an array, the codes are worked out once and not again for each score.
+    return F.get(F.transform(F.array(coded), mean_score), F.lit(0))
 
 
 def with_sentiment(df: DataFrame, text_col: str, words, intensifiers, negators,

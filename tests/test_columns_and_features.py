@@ -106,6 +106,17 @@ def test_sentiment_matches_brute_force(spark, strategy):
         assert math.isclose(got[i], brute_force_sentiment(t, LEXICON), abs_tol=1e-12), t
 
 
+def test_sentiment_of_long_comments_with_a_larger_lexicon(spark):
+    lexicon = LEXICON + [(f"word{k}", k / 10 - 1, 1.0, "word") for k in range(20)]
+    rnd = random.Random(5)
+    # Made-up comments for the test: random words, some of them not in the lexicon.
+    texts = [" ".join(rnd.choice(["the", "Flat", *(w for w, *_ in lexicon[:6])] * 3 + [f"word{rnd.randrange(40)}"]) for _ in range(60)) for _ in range(50)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, comments string")
+    lex = spark.createDataFrame(lexicon, "word string, polarity double, intensity double, kind string")
+    got = {r.id: r.sentiment for r in score_reviews(df, lex, strategy="map").collect()}
+    assert all(math.isclose(got[i], brute_force_sentiment(t, lexicon), abs_tol=1e-12) for i, t in enumerate(texts))
+
+
 def test_review_features_hand_case(spark):
     rows = [(1, 10, "2025-06-01", "good"), (2, 10, "2025-06-21", None), (3, 10, "2025-01-01", "not good"),
             (3, 10, "2025-01-01", "not good"), (4, 20, "2023-07-01", None), (5, 30, None, "baño 😀")]
