@@ -11,8 +11,9 @@ All three read a ``features`` vector and a ``label``:
   collinear, so the minimum-norm solution is used; its predictions are the
   exact least-squares projection. MLlib's normal-equation solver falls back to
   an approximate iterative fit on such singular systems.
-* Random forest: MLlib, 100 bootstrap trees, every feature considered at each
-  split, grown to the deepest level MLlib allows (30).
+* Random forest: 100 bootstrap trees, every feature considered at each split,
+  grown to 30 levels. ``operators.forest`` grows them, since MLlib takes too
+  long for trees of that depth.
 * Gradient boosting: MLlib, squared loss, 201 rounds, depth 5, 0.7922 row
   subsample. The model starts from the training-label mean (labels are
   centred before fitting and the mean is added back). MLlib's squared-loss
@@ -28,12 +29,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, RandomForestRegressionModel,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightrate.operators.forest import RandomForestRegressionModel, RandomForestRegressor
 from nightrate.operators.partitioning import spread
 from nightrate.session import shared_dir
 
@@ -111,7 +112,7 @@ class PriceModel:
         if self.kind == "lr":
             meta["linear"] = self.model.to_json()
         else:
-            self.model.write().save(f"{path}/mllib")
+            self.model.save(f"{path}/mllib")
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/meta")
 
     @staticmethod
@@ -189,11 +190,7 @@ def over_cores(train: DataFrame, rows: int) -> DataFrame:
 
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PriceModel:
     shared_dir(train.sparkSession)
-    rf = RandomForestRegressor(
-        featuresCol="features", labelCol="label", numTrees=settings.n_trees,
-        maxDepth=settings.max_depth, featureSubsetStrategy="all", bootstrap=True,
-        subsamplingRate=1.0, seed=settings.seed, maxBins=settings.max_bins,
-        minInstancesPerNode=1, impurity="variance", cacheNodeIds=True, checkpointInterval=10)
+    rf = RandomForestRegressor(numTrees=settings.n_trees, maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed)
     return PriceModel("rf", rf.fit(over_cores(train, train.count())))
 
 
